@@ -13,10 +13,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.sinks import check_targets, path_exists, write_mode
+from strata.sources.sinks import check_targets, write_mode
 
 # Text no landed value contains, so that only an empty unquoted field reads back as NULL.
 NULL_SENTINEL = "\u0000"
@@ -52,12 +54,10 @@ def write_landing_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
 
     The count comes from an observation on the write itself, so the data is read once.
     """
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
     mode = write_mode(mode)
     check_targets(spark, [path], mode)
-    obs = Observation("landed")
+    obs = Observation(f"landed-{uuid.uuid4().hex}")
     lines = landing_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     lines.write.mode(mode).text(path)
     rows = int(obs.get["rows"])
@@ -95,11 +95,3 @@ def write_header_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).option("header", True).csv(path)
 
 
-__all__ = [
-    "landing_lines",
-    "path_exists",
-    "read_header_csv",
-    "read_landing_csv",
-    "write_header_csv",
-    "write_landing_csv",
-]
