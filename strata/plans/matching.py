@@ -7,13 +7,15 @@ off per order or per customer.
 
 The match is an as-of join built from distributed operators:
 
-1. sales lines are reduced to one representative line per (product, territory, day);
-2. the distinct (product, territory, day) of returns are stacked with those day rows, and a
-   window per (product, territory), ordered by day, carries the last sales line forward;
-3. return rows join back to their day's match.
-
-A window partition holds at most one row per calendar day for each side, so its size is
-bounded by the time span, not by how many lines a hot product has.
+1. the distinct (product, territory, day) of sales lines and of returns are stacked, and a
+   window per (product, territory), ordered by day, carries the last sale day forward to each
+   return day;
+2. only the lines of matched sale days are compared to pick each day's representative line;
+3. return rows join back to their matched day and its line.
+
+Every pass over all lines is a hash aggregation, and a window partition holds at most one row
+per calendar day for each side, so its size is bounded by the time span, not by how many lines
+a hot product has.
 """
 
 from __future__ import annotations
@@ -37,29 +39,35 @@ def match_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
         F.col("ProductKey").isNotNull() & F.col("TerritoryKey").isNotNull()
         & F.col("OrderDate").isNotNull() & F.col("OrderNumber").isNotNull()
     )
-    day_lines = lines.groupBy(*keys, F.col("OrderDate").alias("day")).agg(
-        F.max(F.struct(*LINE_FIELDS)).alias("line")
-    )
+    sale_days = lines.select(*keys, F.col("OrderDate").alias("day")).distinct()
     return_days = (
         returns.where(F.col("ProductKey").isNotNull() & F.col("TerritoryKey").isNotNull() & F.col("ReturnDate").isNotNull())
         .select(*keys, F.col("ReturnDate").alias("day"))
         .distinct()
     )
-    line_type = day_lines.schema["line"].dataType
-    events = day_lines.select(*keys, "day", F.lit(0).alias("side"), "line").unionByName(
-        return_days.select(*keys, "day", F.lit(1).alias("side"), F.lit(None).cast(line_type).alias("line"))
-    )
+    # For each return day, the last day on or before it with a sale of the same product and territory.
+    events = sale_days.withColumn("side", F.lit(0)).unionByName(return_days.withColumn("side", F.lit(1)))
     upto = Window.partitionBy(*keys).orderBy("day", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = (
-        events.withColumn("match", F.last("line", ignorenulls=True).over(upto))
-        .where(F.col("side") == 1)
-        .select(*keys, F.col("day").alias("ReturnDate"), "match")
+    sale_day = F.last(F.when(F.col("side") == 0, F.col("day")), ignorenulls=True).over(upto)
+    matched_days = (
+        events.withColumn("sale_day", sale_day)
+        .where((F.col("side") == 1) & F.col("sale_day").isNotNull())
+        .select(*keys, F.col("day").alias("ReturnDate"), "sale_day")
+    )
+    # The representative line of each matched sale day; only lines of those days are compared.
+    wanted = matched_days.select(*keys, F.col("sale_day").alias("day")).distinct()
+    day_lines = (
+        lines.withColumnRenamed("OrderDate", "day")
+        .join(wanted, [*keys, "day"], "left_semi")
+        .groupBy(*keys, "day")
+        .agg(F.max(F.struct(*LINE_FIELDS[:-1], F.col("day").alias("OrderDate"))).alias("line"))
+        .withColumnRenamed("day", "sale_day")
     )
-    joined = returns.join(matched, [*keys, "ReturnDate"], "left")
+    joined = returns.join(matched_days, [*keys, "ReturnDate"], "left").join(day_lines, [*keys, "sale_day"], "left")
     return joined.select(
         *returns.columns,
-        *[F.col(f"match.{f}").alias(f) for f in LINE_FIELDS],
-        F.datediff(F.col("ReturnDate"), F.col("match.OrderDate")).alias("days_to_return"),
+        *[F.col(f"line.{f}").alias(f) for f in LINE_FIELDS],
+        F.datediff(F.col("ReturnDate"), F.col("line.OrderDate")).alias("days_to_return"),
     )
 
 
