@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.combine import combine_on
+from strata.operators.pairing import TOTAL_TYPE, money_total, priced_lines, product_sums
 from strata.plans.reference_sql import with_tables
 from strata.plans.tables import RetailTables
 
@@ -96,6 +97,43 @@ def net_quantity_by_customer(spark: SparkSession, source: str) -> DataFrame:
     return both.select("CustomerKey", qs.alias("quantitysold"), qr.alias("quantityreturned"), (qs - qr).alias("net_quantity"))
 
 
+def net_revenue_by_order(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per order net of the returns attributed to it.
+
+    Returned units are priced like sold units: quantity times the summed price of the product
+    rows of the returned product key. ``net_revenue`` is revenue minus returned revenue (NULL
+    when the order has no revenue); orders without attributed returns keep their revenue.
+    """
+    t = RetailTables(spark, source)
+    sales, products = t.sales(), t.products()
+    prices = product_sums(products).select("ProductKey", "price_sum")
+    sold = (
+        priced_lines(sales.where(F.col("OrderNumber").isNotNull()).select("OrderNumber", "ProductKey", "OrderQuantity"), products)
+        .groupBy("OrderNumber")
+        .agg(F.sum("OrderQuantity").alias("quantitysold"), money_total(F.col("line_revenue")).alias("totalrevenue"))
+    )
+    returned = (
+        match_returns(sales, t.returns())
+        .where(F.col("OrderNumber").isNotNull())
+        .join(prices, "ProductKey", "left")
+        .groupBy("OrderNumber")
+        .agg(
+            F.sum("ReturnQuantity").alias("quantityreturned"),
+            money_total(F.col("ReturnQuantity") * F.col("price_sum")).alias("returnedrevenue"),
+        )
+    )
+    both = combine_on(["OrderNumber"], sold, returned)
+    returned_money = F.coalesce(F.col("returnedrevenue"), F.lit(0).cast(TOTAL_TYPE))
+    return both.select(
+        "OrderNumber",
+        F.col("quantitysold").cast("bigint").alias("quantitysold"),
+        F.coalesce(F.col("quantityreturned"), F.lit(0)).cast("bigint").alias("quantityreturned"),
+        F.col("totalrevenue").cast(TOTAL_TYPE).alias("totalrevenue"),
+        returned_money.cast(TOTAL_TYPE).alias("returnedrevenue"),
+        (F.col("totalrevenue") - returned_money).cast("decimal(32,2)").alias("net_revenue"),
+    )
+
+
 RETURNS_TO_SALES_MATCHING_SQL = f"""{with_tables('sales', 'returns')},
 r AS (SELECT *, row_number() OVER () AS rid FROM returns),
 cand AS (

@@ -10,9 +10,10 @@ Three streaming queries hold the running state in their checkpoints:
 * returns totals: rows with a quantity and units.
 
 Each aggregate runs in complete mode and its micro-batch overwrites a one- or two-row state
-table, so replaying a batch after a failure rewrites the same values. After every state write
-the nine measure tables are republished from the three state tables; the state writes and
-publishes of all three queries are serialized, so the last publish always reflects every state.
+table, so replaying a batch after a failure rewrites the same values. The nine measure tables
+are republished from the three state tables: after every batch when the queries run
+continuously, or once per catch-up when they run as incremental batches. State writes and
+publishes are serialized, so the last publish always reflects every state.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.combine import combine_on
 from strata.operators.pairing import product_sums
 from strata.plans.measures import MEASURE_COLUMNS, MEASURE_TABLES, finish_measures
+from strata.session import materialize
 from strata.sources.sinks import path_exists, read_table, write_table
 from strata.streaming.ingest import run_until_caught_up, typed_returns_stream, typed_sales_stream
 
@@ -81,15 +83,19 @@ class StreamMeasures:
             F.count("ReturnQuantity").alias("totalreturns"), F.sum("ReturnQuantity").alias("quantityreturned")
         )
 
-    def _sink(self, name: str):
+    def _sink(self, name: str, publish: bool):
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             with _publish_lock:
                 write_table(batch, self.state(name), mode="overwrite")
-                self.publish()
+                if publish:
+                    self.publish()
 
         return write_batch
 
     def start(self, trigger: str = "available_now", interval: str = "1 minute") -> list[StreamingQuery]:
+        """Start the three queries. Continuous runs republish the measures after every batch;
+        available-now runs leave publishing to ``catch_up``."""
+        publish = trigger != "available_now"
         queries = []
         for name, stream in (
             ("distinct_keys", self._distinct_keys()),
@@ -99,7 +105,7 @@ class StreamMeasures:
             writer = (
                 stream.writeStream.outputMode("complete")
                 .option("checkpointLocation", self.checkpoint(name))
-                .foreachBatch(self._sink(name))
+                .foreachBatch(self._sink(name, publish))
             )
             writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=interval)
             queries.append(writer.start())
@@ -109,6 +115,8 @@ class StreamMeasures:
         """Process everything that has arrived, then stop (an incremental batch run)."""
         for q in self.start("available_now"):
             run_until_caught_up(q)
+        with _publish_lock:
+            self.publish()
 
     # Publishing ----------------------------------------------------------------------------
     def _state_or_empty(self, name: str, schema: str) -> DataFrame:
@@ -130,7 +138,7 @@ class StreamMeasures:
         return finish_measures(combine_on([], counts, sales, returns))
 
     def publish(self) -> None:
-        row = self.current()
+        row = materialize(self.current())
         for table, column in MEASURE_TABLES.items():
             write_table(row.select(column), self.gold(table), mode="overwrite")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal as D
 
 from retail_rows import line, write_retail
 from strata.plans import estimates, matching, measures
@@ -67,3 +68,22 @@ def test_estimates_zero_without_keys(spark, scratch):
     source = write_retail(spark, scratch, sales_files={"order_lines_2020": [line(None, 1, None, "1")], "order_lines_2021": [], "order_lines_2022": []})
     assert estimates.approx_total_customers(spark, source).first()[0] == 0.0
     assert estimates.approx_total_orders(spark, source).first()[0] == 0.0
+
+
+def test_net_revenue_by_order(spark, scratch):
+    sales = [
+        line("SO1", 1, 100, "2", date="2021-03-01"),
+        line("SO1", 3, 100, "4", date="2021-03-01", item="2"),
+        line("SO2", 1, 101, "1", date="2021-03-03"),
+        line(None, 1, 102, "1", date="2021-03-04"),
+    ]
+    # Product 1 (price 10.00) returned after SO2, product 3 (price 2.50) after SO1, product 9 unsold.
+    returns = [("2021-03-05", 1, 1, "1"), ("2021-03-02", 1, 3, "2"), ("2021-03-02", 1, 9, "1")]
+    source = write_retail(
+        spark, scratch, sales_files={"order_lines_2020": [], "order_lines_2021": sales, "order_lines_2022": []}, returns=returns
+    )
+    got = {r.OrderNumber: tuple(r)[1:] for r in matching.net_revenue_by_order(spark, source).collect()}
+    assert got == {
+        "SO1": (6, 2, D("30.00"), D("5.00"), D("25.00")),
+        "SO2": (1, 1, D("10.00"), D("10.00"), D("0.00")),
+    }
