@@ -2,7 +2,8 @@
 
 A remote table is a list of URLs (one or more parts that share a header). The data source
 plans one input partition per URL, so parts are fetched in parallel by executors; each part is
-parsed with Arrow's CSV reader and handed to Spark as Arrow batches. Every column is text and
+parsed as it downloads by Arrow's streaming CSV reader and handed to Spark as Arrow batches,
+so a large part never sits whole in memory. Every column is text and
 values are kept exactly (nothing is trimmed, typed or de-duplicated). ``https`` URLs are fetched
 anonymously with certificate checks; ``file`` URLs work the same way.
 
@@ -26,11 +27,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 FORMAT_NAME = "remote_csv"
 
 
-def _fetch(url: str, timeout: float) -> bytes:
-    with urllib.request.urlopen(url, timeout=timeout) as response:
-        return response.read()
-
-
 def _header(url: str, timeout: float, delimiter: str, escape: str) -> list[str]:
     with urllib.request.urlopen(url, timeout=timeout) as response:
         first = response.readline().decode("utf-8-sig").rstrip("\r\n")
@@ -58,9 +54,6 @@ class RemoteCsvReader(DataSourceReader):
         import pyarrow as pa
         from pyarrow import csv as pacsv
 
-        body = _fetch(partition.value, self.timeout)
-        if not body.strip():
-            return
         parse = pacsv.ParseOptions(
             delimiter=self.delimiter,
             quote_char='"',
@@ -68,14 +61,19 @@ class RemoteCsvReader(DataSourceReader):
             double_quote=not self.escape,
             newlines_in_values=True,
         )
-        read = pacsv.ReadOptions(use_threads=False, block_size=1 << 24)
+        read = pacsv.ReadOptions(use_threads=False, block_size=1 << 22)
         convert = pacsv.ConvertOptions(
             column_types={n: pa.string() for n in self.names}, strings_can_be_null=False, quoted_strings_can_be_null=False
         )
-        table = pacsv.read_csv(io.BytesIO(body), read_options=read, parse_options=parse, convert_options=convert)
-        if table.column_names != self.names:
-            raise ValueError(f"{partition.value}: header {table.column_names} differs from {self.names}")
-        yield from table.to_batches()
+        with urllib.request.urlopen(partition.value, timeout=self.timeout) as response:
+            body = io.BufferedReader(response, buffer_size=1 << 20)
+            if not body.peek(1):
+                return
+            # The part is parsed batch by batch as it downloads, so memory stays bounded.
+            reader = pacsv.open_csv(body, read_options=read, parse_options=parse, convert_options=convert)
+            if reader.schema.names != self.names:
+                raise ValueError(f"{partition.value}: header {reader.schema.names} differs from {self.names}")
+            yield from reader
 
 
 class RemoteCsvDataSource(DataSource):
