@@ -34,9 +34,8 @@ def _brute(lines, products):
         for pkey, pgroup, cost, price in products:
             if key is None or pkey != key:
                 continue
-            for target in (out[group],):
-                add(target, "revenue", None if qty is None or price is None else qty * price)
-                add(target, "cost", None if qty is None or cost is None else qty * cost)
+            add(out[group], "revenue", None if qty is None or price is None else qty * price)
+            add(out[group], "cost", None if qty is None or cost is None else qty * cost)
             p = pairs[pgroup]
             p["pairs"] += 1
             add(p, "quantity", qty)

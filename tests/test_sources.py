@@ -9,7 +9,7 @@ import pytest
 
 from strata.plans import jobs
 from strata.sources.catalog import base_tables
-from strata.sources.csv import read_landing_csv
+from strata.sources.csv import read_header_csv, read_landing_csv
 from strata.sources.remote import read_remote_csv
 
 
@@ -57,3 +57,16 @@ def test_base_tables_skip_views(spark, scratch):
     spark.sql(f"CREATE TABLE {database}.t_one USING parquet LOCATION '{scratch}/t'")
     spark.sql(f"CREATE VIEW {database}.v AS SELECT * FROM {database}.t_one")
     assert base_tables(spark, database) == ["t_one"]
+
+
+def test_header_csv_follows_spark_reading_rules(spark, scratch):
+    path = os.path.join(scratch, "records.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('a,b\n"1",""\n"2",\n"3","x\\"y"\n"9","p""q"\n5\n6,7,8\n"10","two\nlines"\n')
+    rows = [tuple(r) for r in read_header_csv(spark, path).collect()]
+    assert ("1", None) in rows and ("2", None) in rows
+    assert ("3", 'x"y') in rows and ("5", None) in rows and ("6", "7") in rows
+    assert ("9", '"p""q"') in rows
+    assert ("10", "two") in rows
+    whole = [tuple(r) for r in read_header_csv(spark, path, multi_line=True).collect()]
+    assert ("10", "two\nlines") in whole

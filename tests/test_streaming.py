@@ -79,3 +79,22 @@ def test_live_measures_follow_arrivals(spark, scratch):
         assert live.read_measures().first() == measures.gold_measures(spark, so_far).first()
     live.catch_up()
     assert live.read_measures().first() == measures.gold_measures(spark, source).first()
+
+
+def test_live_measures_republish_after_each_batch(spark, scratch):
+    source = write_retail(spark, f"{scratch}/raw")
+    products = RetailTables(spark, source).products()
+    sales_watch, returns_watch, staging = f"{scratch}/in/sales", f"{scratch}/in/returns", f"{scratch}/staging"
+    os.makedirs(sales_watch)
+    os.makedirs(returns_watch)
+    live = StreamMeasures(spark, sales_watch, returns_watch, products, f"{scratch}/lake")
+    queries = live.start(trigger="continuous", interval="1 second")
+    try:
+        _arrive(spark, MEASURE_SALES, SALES_SCHEMA, sales_watch, staging)
+        _arrive(spark, MEASURE_RETURNS, RETURNS_SCHEMA, returns_watch, staging)
+        for q in queries:
+            q.processAllAvailable()
+        assert live.read_measures().first() == measures.gold_measures(spark, source).first()
+    finally:
+        for q in queries:
+            q.stop()
