@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.names import GOLD_CHARS, SILVER_CHARS
-from strata.functions.parse import apply_cast_spec, cast_failures, to_date, to_integer, to_money
-from strata.operators.quarantine import incomplete_rows
+from strata.functions.parse import cast_failures, to_date, to_integer, to_money
 from strata.plans.reference_sql import (
     SALES_FILE_UNION,
     sql_date,
@@ -24,7 +23,7 @@ from strata.plans.reference_sql import (
     sql_money,
     with_tables,
 )
-from strata.plans.silver import CUSTOMER_SPEC
+from strata.plans.silver import customer_rejects_of
 from strata.plans.tables import RetailTables
 from strata.sources.landed import REMOTE_TABLES, SALES_FILES, SOURCE_TABLES
 
@@ -48,7 +47,7 @@ def bronze_cast_failures(spark: SparkSession, source: str) -> DataFrame:
     """
     t = RetailTables(spark, source)
     parts = []
-    for order, (table, spec) in enumerate(PARSED_COLUMNS):
+    for table, spec in PARSED_COLUMNS:
         raw = t.raw(table)
         flags = cast_failures(raw, spec)
         aggs = []
@@ -70,10 +69,12 @@ def bronze_cast_failures(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_rejects(spark: SparkSession, source: str) -> DataFrame:
-    """Customers the silver cleaning drops, with the first column that is NULL after parsing."""
-    t = RetailTables(spark, source)
-    keyed = apply_cast_spec(t.raw("customer_lookup"), CUSTOMER_SPEC)
-    return incomplete_rows(keyed, "reject_column").select("CustomerKey", "reject_column")
+    """Customers the silver cleaning drops, with the first column that is NULL after parsing.
+
+    ``strata.plans.jobs.write_customer_rejects`` writes them to a quarantine table, and
+    ``bronze_to_silver(..., rejects_dir=...)`` does so while building silver.
+    """
+    return customer_rejects_of(RetailTables(spark, source).raw("customer_lookup"))
 
 
 def _orphans(rows: DataFrame, products: DataFrame, count_name: str, quantity: str) -> DataFrame:

@@ -22,7 +22,7 @@ from strata.functions.calendar import (
     year_number,
 )
 from strata.functions.parse import apply_cast_spec
-from strata.operators.quarantine import drop_incomplete
+from strata.operators.quarantine import drop_incomplete, incomplete_rows
 from strata.operators.stacking import stack
 
 # Silver cast specs: column -> parser ("int", "bigint", "money" or "date").
@@ -88,6 +88,13 @@ def silver_customer_of(raw: DataFrame, observation: Observation | None = None) -
     return typed
 
 
+def customer_rejects_of(raw: DataFrame) -> DataFrame:
+    """The customers ``silver_customer_of`` drops, each with the first column (in input order)
+    that is NULL after the key and birth-date parse; a bad income alone never rejects a row."""
+    keyed = apply_cast_spec(raw, CUSTOMER_SPEC)
+    return incomplete_rows(keyed, "reject_column").select("CustomerKey", "reject_column")
+
+
 def silver_territory_of(raw: DataFrame) -> DataFrame:
     return apply_cast_spec(raw, TERRITORY_SPEC)
 

@@ -136,3 +136,15 @@ def test_refresh_and_rerun(spark, scratch):
     silver = spark.read.parquet(f"{lake}/silver/Sales_Data")
     assert "id" not in silver.columns
     assert silver.count() == silver_views.silver_sales(spark, folder).count()
+
+
+def test_rejected_customers_are_written_with_their_reason(spark, scratch):
+    folder = data_dir("odd")
+    silver_dir, rejects = f"{scratch}/silver", f"{scratch}/rejects/Customer_Lookup"
+    report = {r.table_name: r.row_count for r in jobs.bronze_to_silver(spark, folder, silver_dir, rejects_dir=rejects).collect()}
+    written = spark.read.parquet(rejects)
+    assert written.columns == ["CustomerKey", "reject_column"]
+    raw_rows = spark.read.parquet(f"{folder}/customer_lookup.parquet").count()
+    assert written.count() + report["Customer_Lookup"] == raw_rows
+    assert written.where("reject_column IS NULL").count() == 0
+    assert jobs.write_customer_rejects(spark, folder, f"{scratch}/again") == written.count()
