@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from strata.plans import jobs
-from strata.sources.catalog import base_tables
+from strata.sources.catalog import base_tables, read_catalog_table
 from strata.sources.csv import read_header_csv, read_landing_csv
 from strata.sources.remote import read_remote_csv
 
@@ -70,3 +70,11 @@ def test_header_csv_follows_spark_reading_rules(spark, scratch):
     assert ("10", "two") in rows
     whole = [tuple(r) for r in read_header_csv(spark, path, multi_line=True).collect()]
     assert ("10", "two\nlines") in whole
+
+
+def test_catalog_reads_pass_options_to_the_scan(spark, scratch):
+    database = f"src_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    spark.range(10).write.parquet(f"{scratch}/t")
+    spark.sql(f"CREATE TABLE {database}.t USING parquet LOCATION '{scratch}/t'")
+    assert read_catalog_table(spark, database, "t", {"mergeSchema": "false"}).count() == 10
