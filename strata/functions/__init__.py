@@ -12,6 +12,7 @@ from strata.functions.names import ColumnNameCollision, clean_column_names, clea
 from strata.functions.parse import (
     apply_cast_spec,
     parse_date,
+    parse_date_time,
     parse_integer,
     parse_money,
     to_date,
@@ -28,6 +29,7 @@ __all__ = [
     "day_name",
     "month_name",
     "parse_date",
+    "parse_date_time",
     "parse_integer",
     "parse_money",
     "start_of_month",

@@ -8,7 +8,9 @@ session's ANSI setting, so a bad value becomes NULL instead of failing the job:
   ``".5"`` gives 0); anything else, or a value out of range, is NULL;
 * money: plain decimal text with spaces around allowed, rounded half up to two places;
   ``$``, thousands separators, letters or values of 10^8 and above are NULL;
-* dates: exactly ``yyyy-MM-dd`` naming a real day; any other shape is NULL.
+* dates: exactly ``yyyy-MM-dd`` naming a real day; any other shape is NULL. Typed dates pass
+  through and timestamps lose their time of day; ``day`` specs also accept date text followed
+  by a time of day, for datetime columns exported from a database.
 
 All parsers are built-in Spark expressions, so they stay inside whole-stage code generation.
 Columns that already arrive as integers (keys exported as ``bigint``) are range-checked only.
@@ -25,6 +27,7 @@ INTEGER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d*)\s*$"
 INTEGER_PARTS = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
 MONEY_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
 
 MONEY_TYPE = "decimal(10,2)"
 
@@ -53,6 +56,16 @@ def parse_date(col: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
+def parse_date_time(col: Column | str) -> Column:
+    """The day of ``yyyy-MM-dd`` text with an optional time of day, which is dropped.
+
+    For source datetime columns, which land as ``2020-01-05 00:00:00.0000000``. Silver typing
+    keeps the stricter ``parse_date``; this parser is opted into per column (kind ``day``).
+    """
+    c = _as_column(col)
+    return F.when(c.rlike(DATE_TIME_TEXT), F.substring(c, 1, 10).try_cast("date"))
+
+
 def to_integer(df: DataFrame, name: str, type_name: str = "int") -> Column:
     """Integer value of a column that arrives either as text or as an integral number."""
     dtype = df.schema[name].dataType
@@ -74,17 +87,28 @@ def to_date(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.DateType):
         return df[name]
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(df[name])
     if isinstance(dtype, T.StringType):
         return parse_date(df[name])
     return parse_date(df[name].cast("string"))
 
 
+def to_day(df: DataFrame, name: str) -> Column:
+    """Date of a column holding dates, timestamps, or date text with an optional time of day."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(df[name])
+    return parse_date_time(df[name].cast("string"))
+
+
 # Parsers by silver type name, used by cast specs such as {"ProductKey": "int"}.
 PARSERS = {
     "int": lambda df, n: to_integer(df, n, "int"),
     "bigint": lambda df, n: to_integer(df, n, "bigint"),
     "money": to_money,
     "date": to_date,
+    "day": to_day,
 }
 
 

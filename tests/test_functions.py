@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from strata.functions import (
     ColumnNameCollision,
+    apply_cast_spec,
     clean_column_names,
     clean_name,
     collisions,
     day_name,
     month_name,
     parse_date,
+    parse_date_time,
     parse_integer,
     parse_money,
     start_of_month,
@@ -111,3 +113,18 @@ def test_name_collisions(spark):
     assert cleaned.columns == ["Full_Name", "cost_unit"]
     # Cleaning twice changes nothing.
     assert clean_column_names(cleaned, "gold").columns == cleaned.columns
+
+
+def test_parse_date_time_drops_the_time(spark, ansi):
+    cases = [
+        ("2020-01-05 00:00:00.0000000", dt.date(2020, 1, 5)), ("2020-01-05T13:45", dt.date(2020, 1, 5)),
+        ("2020-01-05", dt.date(2020, 1, 5)), ("2021-02-29 00:00:00", None), ("1/5/2020", None), (None, None),
+    ]
+    for raw, got, want in _parsed(spark, cases, parse_date_time):
+        assert got == want, raw
+
+
+def test_cast_spec_day_kind_accepts_timestamps(spark):
+    df = spark.createDataFrame([(dt.datetime(2020, 1, 5, 13, 45), "2020-01-06 00:00:00")], "ts timestamp, txt string")
+    typed = apply_cast_spec(df, {"ts": "day", "txt": "day"}).first()
+    assert (typed.ts, typed.txt) == (dt.date(2020, 1, 5), dt.date(2020, 1, 6))

@@ -148,3 +148,14 @@ def test_measures_do_not_depend_on_partitioning(spark, scratch):
 
 def test_customer_schema_constant_matches_rows(spark):
     assert len(customer(1)) == len(CUSTOMER_SCHEMA.split(","))
+
+
+def test_measures_identical_with_ansi_off(spark, scratch):
+    source = write_retail(spark, scratch)
+    ansi_on = measures.gold_measures(spark, source).first()
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert measures.gold_measures(spark, source).first() == ansi_on
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
