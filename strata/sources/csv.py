@@ -5,7 +5,7 @@
   Spark's CSV writer quotes NULL as ``""`` when every value is quoted, which would make NULL and
   the empty string indistinguishable, so lines are rendered with built-in expressions and written
   with the text writer. Each part file starts with the header, so a folder reads back like one file.
-* Silver CSV (``write_header_csv``): Spark's header CSV with default quoting.
+* Silver CSV (``write_header_csv``): Spark's header CSV with default quoting, spaces kept.
 * Reading (``read_header_csv``): every value as text, with Spark's defaults for short and long
   records. ``exact_nulls`` keeps ``""`` as the empty string and only an empty unquoted field NULL,
   which is how landing folders round-trip.
@@ -89,9 +89,18 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_header_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Silver CSV: header, Spark's default quoting, dates as yyyy-MM-dd, NULL as a missing value."""
+    """Silver CSV: header, Spark's default quoting, dates as yyyy-MM-dd, NULL as a missing value.
+
+    Spaces around values are kept (Spark's writer would trim them by default).
+    """
     mode = write_mode(mode)
     check_targets(df.sparkSession, [path], mode)
-    df.write.mode(mode).option("header", True).csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 

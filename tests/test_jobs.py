@@ -87,6 +87,8 @@ def test_bronze_to_silver_csv_renders_text(spark, scratch):
     assert sorted((r.ProductCost for r in products.collect()), key=str) == ["1.00", "4.01", None]
     sales = spark.read.option("header", True).csv(f"{scratch}/csv/Sales_Data")
     assert {r.OrderDate for r in sales.collect()} == {"2021-03-04"}
+    subcategories = spark.read.option("header", True).csv(f"{scratch}/csv/Product_Subcategory_Lookup")
+    assert subcategories.first().SubcategoryName == "Gravel Frames "
 
 
 def test_silver_names_collide_before_writing(spark, scratch):
