@@ -15,15 +15,15 @@ from strata.plans.tables import RetailTables
 RELATIVE_ERROR = 0.01
 
 
-def approx_total_customers(spark: SparkSession, source: str) -> DataFrame:
+def approx_total_customers(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Estimated number of distinct customer keys on sales lines."""
-    sales = RetailTables(spark, source).sales()
+    sales = RetailTables(spark, source, layout).sales()
     estimate = F.approx_count_distinct("CustomerKey", RELATIVE_ERROR).cast("double")
     return sales.agg(estimate.alias("totalcustomers_estimate"))
 
 
-def approx_total_orders(spark: SparkSession, source: str) -> DataFrame:
+def approx_total_orders(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Estimated number of distinct order numbers on sales lines."""
-    sales = RetailTables(spark, source).sales()
+    sales = RetailTables(spark, source, layout).sales()
     estimate = F.approx_count_distinct("OrderNumber", RELATIVE_ERROR).cast("double")
     return sales.agg(estimate.alias("totalorders_estimate"))

@@ -72,19 +72,19 @@ def match_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def returns_to_sales_matching(spark: SparkSession, source: str) -> DataFrame:
+def returns_to_sales_matching(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Each return row of return_lines with the sales line it is attributed to."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     return match_returns(t.sales(), t.returns())
 
 
-def net_quantity_by_customer(spark: SparkSession, source: str) -> DataFrame:
+def net_quantity_by_customer(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Units sold and returned per customer, with returns attributed through their matched line.
 
     Returned units count against the customer of the matched line; returns without a match are
     left out.
     """
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales()
     sold = sales.where(F.col("CustomerKey").isNotNull()).groupBy("CustomerKey").agg(
         F.sum("OrderQuantity").alias("quantitysold")
@@ -97,14 +97,14 @@ def net_quantity_by_customer(spark: SparkSession, source: str) -> DataFrame:
     return both.select("CustomerKey", qs.alias("quantitysold"), qr.alias("quantityreturned"), (qs - qr).alias("net_quantity"))
 
 
-def net_revenue_by_order(spark: SparkSession, source: str) -> DataFrame:
+def net_revenue_by_order(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Revenue per order net of the returns attributed to it.
 
     Returned units are priced like sold units: quantity times the summed price of the product
     rows of the returned product key. ``net_revenue`` is revenue minus returned revenue (NULL
     when the order has no revenue); orders without attributed returns keep their revenue.
     """
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales, products = t.sales(), t.products()
     prices = product_sums(products).select("ProductKey", "price_sum")
     sold = (

@@ -94,55 +94,55 @@ def measures_row(sales: DataFrame, products: DataFrame, returns: DataFrame) -> D
 # Queries -------------------------------------------------------------------------------
 
 
-def gold_measures(spark: SparkSession, source: str) -> DataFrame:
+def gold_measures(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """All nine gold measures together as one row."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     return measures_row(t.sales(), t.products(), t.returns())
 
 
-def total_orders(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def total_orders(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return t.sales().agg(F.count_distinct("OrderNumber").alias("totalorders"))
 
 
-def total_customers(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def total_customers(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return t.sales().agg(F.count_distinct("CustomerKey").alias("totalcustomers"))
 
 
-def quantity_sold(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def quantity_sold(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return t.sales().agg(F.sum("OrderQuantity").cast("bigint").alias("quantitysold"))
 
 
-def total_returns(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def total_returns(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return t.returns().agg(F.count("ReturnQuantity").alias("totalreturns"))
 
 
-def quantity_returned(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def quantity_returned(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return t.returns().agg(F.sum("ReturnQuantity").cast("bigint").alias("quantityreturned"))
 
 
-def total_revenue(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def total_revenue(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return sales_money(t.sales(), t.products()).select("totalrevenue")
 
 
-def total_cost(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def total_cost(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     return sales_money(t.sales(), t.products()).select("totalcost")
 
 
-def total_profit(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def total_profit(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     money = sales_money(t.sales(), t.products())
     return money.select(profit(F.col("totalrevenue"), F.col("totalcost")).alias("totalprofit"))
 
 
-def return_rate(spark: SparkSession, source: str) -> DataFrame:
-    t = RetailTables(spark, source)
+def return_rate(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    t = RetailTables(spark, source, layout)
     sold = t.sales().agg(F.sum("OrderQuantity").alias("quantitysold"))
     returned = t.returns().agg(F.sum("ReturnQuantity").alias("quantityreturned"))
     both = combine_on([], sold, returned)

@@ -71,14 +71,14 @@ def _monthly_revenue(t: RetailTables) -> DataFrame:
 # Line-level -----------------------------------------------------------------------------
 
 
-def sales_fact_enriched(spark: SparkSession, source: str) -> DataFrame:
+def sales_fact_enriched(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Sales lines denormalized with product, category, customer, territory and month.
 
     A line pairs with every product row of its key; an unmatched line keeps one row with NULL
     product columns. The product dimension (product, subcategory and category) is assembled
     first, so sales join it once.
     """
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     product_dim = (
         t.products()
         .where(F.col("ProductKey").isNotNull())
@@ -117,9 +117,9 @@ def sales_fact_enriched(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def order_summary(spark: SparkSession, source: str) -> DataFrame:
+def order_summary(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """One row per order number: date, customer, lines, units and revenue."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().where(F.col("OrderNumber").isNotNull())
     lines = priced_lines(sales.select("OrderNumber", "OrderDate", "CustomerKey", "ProductKey", "OrderQuantity"), t.products())
     return lines.groupBy("OrderNumber").agg(
@@ -134,23 +134,23 @@ def order_summary(spark: SparkSession, source: str) -> DataFrame:
 # Calendar groupings ---------------------------------------------------------------------
 
 
-def monthly_measures(spark: SparkSession, source: str) -> DataFrame:
+def monthly_measures(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Sales measures per month of the order date (NULL dates form one group)."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().withColumn("order_month", start_of_month(F.col("OrderDate")))
     return _sales_measures_by(sales, t.products(), "order_month")
 
 
-def yearly_measures(spark: SparkSession, source: str) -> DataFrame:
+def yearly_measures(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Sales measures per year of the order date, whatever file the line came in."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().withColumn("order_year", F.year("OrderDate"))
     return _sales_measures_by(sales, t.products(), "order_year")
 
 
-def weekday_measures(spark: SparkSession, source: str) -> DataFrame:
+def weekday_measures(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Lines, units and revenue per weekday name of the order date."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().select(day_name(F.col("OrderDate")).alias("day_name"), "ProductKey", "OrderQuantity")
     totals = line_totals(sales, t.products(), ["day_name"])
     return totals.select(
@@ -159,9 +159,9 @@ def weekday_measures(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def monthly_returns(spark: SparkSession, source: str) -> DataFrame:
+def monthly_returns(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Return rows and units per month of the return date, months after the calendar kept."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     returns = t.returns().withColumn("return_month", start_of_month(F.col("ReturnDate")))
     return returns.groupBy("return_month").agg(
         F.count(F.lit(1)).alias("return_rows"),
@@ -170,9 +170,9 @@ def monthly_returns(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def monthly_return_rate(spark: SparkSession, source: str) -> DataFrame:
+def monthly_return_rate(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Units sold and returned per month, with the return rate (returns are not matched)."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sold = (
         t.sales().where(F.col("OrderDate").isNotNull())
         .groupBy(start_of_month(F.col("OrderDate")).alias("month"))
@@ -190,9 +190,9 @@ def monthly_return_rate(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def stock_lead_days(spark: SparkSession, source: str) -> DataFrame:
+def stock_lead_days(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Days from stock date to order date per order month, over lines with both dates."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().where(F.col("OrderDate").isNotNull())
     lead = F.when(F.col("StockDate").isNotNull(), F.datediff("OrderDate", "StockDate"))
     leads = sales.select(start_of_month(F.col("OrderDate")).alias("month"), lead.alias("lead"))
@@ -204,21 +204,21 @@ def stock_lead_days(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def running_revenue_by_month(spark: SparkSession, source: str) -> DataFrame:
+def running_revenue_by_month(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Monthly revenue and its running total from the first month.
 
     The window runs over one row per month, a set bounded by the calendar, not by data volume.
     """
-    monthly = _monthly_revenue(RetailTables(spark, source))
+    monthly = _monthly_revenue(RetailTables(spark, source, layout))
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select(
         "month", "totalrevenue", F.sum("totalrevenue").over(upto).cast("decimal(38,2)").alias("cumulative_revenue")
     )
 
 
-def month_over_month_revenue(spark: SparkSession, source: str) -> DataFrame:
+def month_over_month_revenue(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Monthly revenue beside the previous calendar month's, with percentage growth."""
-    monthly = _monthly_revenue(RetailTables(spark, source))
+    monthly = _monthly_revenue(RetailTables(spark, source, layout))
     previous = monthly.select(
         F.add_months("month", 1).alias("month"), F.col("totalrevenue").alias("previous_revenue")
     )
@@ -229,9 +229,9 @@ def month_over_month_revenue(spark: SparkSession, source: str) -> DataFrame:
     return joined.select("month", "totalrevenue", "previous_revenue", growth.alias("growth_pct"))
 
 
-def days_without_sales(spark: SparkSession, source: str) -> DataFrame:
+def days_without_sales(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Calendar days on which no sales line was ordered."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     days = t.calendar().where(F.col("Date").isNotNull()).select("Date", "Day_Name").distinct()
     ordered = t.sales().where(F.col("OrderDate").isNotNull()).select(F.col("OrderDate").alias("Date")).distinct()
     return days.join(ordered, "Date", "left_anti")
@@ -240,9 +240,9 @@ def days_without_sales(spark: SparkSession, source: str) -> DataFrame:
 # Territory and product groupings --------------------------------------------------------
 
 
-def measures_by_territory(spark: SparkSession, source: str) -> DataFrame:
+def measures_by_territory(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Orders, units, revenue, returned units and return rate per territory key."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales()
     counts = sales.groupBy("TerritoryKey").agg(
         F.count_distinct("OrderNumber").alias("totalorders"), F.sum("OrderQuantity").alias("quantitysold")
@@ -269,18 +269,18 @@ def _pair_measures(totals: DataFrame, key: str, *names: str) -> DataFrame:
     )
 
 
-def measures_by_category(spark: SparkSession, source: str) -> DataFrame:
+def measures_by_category(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Pairs, units, revenue, cost and profit per product category (via the subcategory)."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().select("ProductKey", "OrderQuantity")
     totals = pair_totals(sales, _product_categories(t), product_by=["ProductCategoryKey"])
     named = totals.join(t.category_names(), "ProductCategoryKey", "left")
     return _pair_measures(named, "ProductCategoryKey", "CategoryName")
 
 
-def measures_by_subcategory(spark: SparkSession, source: str) -> DataFrame:
+def measures_by_subcategory(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Pairs, units, revenue, cost and profit per product subcategory key."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().select("ProductKey", "OrderQuantity")
     totals = pair_totals(sales, t.products(), product_by=["ProductSubcategoryKey"])
     named = totals.join(t.subcategory_keys(), "ProductSubcategoryKey", "left")
@@ -299,18 +299,18 @@ def _units_by_product(t: RetailTables) -> DataFrame:
     return combine_on(["ProductKey"], sold, returned)
 
 
-def product_return_rate(spark: SparkSession, source: str) -> DataFrame:
+def product_return_rate(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Units sold and returned per product key found in sales or returns, with the rate."""
-    units = _units_by_product(RetailTables(spark, source))
+    units = _units_by_product(RetailTables(spark, source, layout))
     return units.select(
         "ProductKey", _bigint("quantitysold"), _bigint("quantityreturned"),
         percent_rate(F.col("quantityreturned"), F.col("quantitysold")).alias("returnrate"),
     )
 
 
-def net_quantity_by_product(spark: SparkSession, source: str) -> DataFrame:
+def net_quantity_by_product(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Units sold minus units returned per product key (0 where a side has none)."""
-    units = _units_by_product(RetailTables(spark, source))
+    units = _units_by_product(RetailTables(spark, source, layout))
     sold = F.coalesce(F.col("quantitysold"), F.lit(0)).cast("bigint")
     returned = F.coalesce(F.col("quantityreturned"), F.lit(0)).cast("bigint")
     return units.select(
@@ -318,9 +318,9 @@ def net_quantity_by_product(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_products_by_revenue(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, source: str, top: int = 10, layout: str = "parquet") -> DataFrame:
     """The products with the highest revenue, ties to the smaller key; ``top`` rows at most."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     units = (
         t.sales().where(F.col("ProductKey").isNotNull())
         .groupBy("ProductKey").agg(F.sum("OrderQuantity").alias("quantity_sum"))
@@ -338,9 +338,9 @@ def top_products_by_revenue(spark: SparkSession, source: str, top: int = 10) ->
     return best.select(F.row_number().over(order).cast("int").alias("rank"), "ProductKey", "ProductName", "totalrevenue")
 
 
-def products_never_sold(spark: SparkSession, source: str) -> DataFrame:
+def products_never_sold(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Product keys that no sales line carries, with their name and number of rows."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     products = t.products().where(F.col("ProductKey").isNotNull()).groupBy("ProductKey").agg(
         F.min("ProductName").alias("ProductName"), F.count(F.lit(1)).alias("product_rows")
     )
@@ -348,9 +348,9 @@ def products_never_sold(spark: SparkSession, source: str) -> DataFrame:
     return products.join(sold, "ProductKey", "left_anti")
 
 
-def revenue_pivot_year_category(spark: SparkSession, source: str) -> DataFrame:
+def revenue_pivot_year_category(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Revenue per product category with one column per order year 2020 to 2022."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().select(F.year("OrderDate").alias("order_year"), "ProductKey", "OrderQuantity")
     totals = pair_totals(sales, _product_categories(t), sales_by=["order_year"], product_by=["ProductCategoryKey"])
     years = [2020, 2021, 2022]
@@ -362,13 +362,13 @@ def revenue_pivot_year_category(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def revenue_rollup_territory_year(spark: SparkSession, source: str) -> DataFrame:
+def revenue_rollup_territory_year(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Revenue and units by (continent, country, year), (continent, year), year and in total.
 
     Lines are first reduced to one row per (territory, year) with their units and revenue; the
     grouping sets then roll up those few rows.
     """
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().select("TerritoryKey", F.year("OrderDate").alias("order_year"), "ProductKey", "OrderQuantity")
     per_territory = line_totals(sales, t.products(), ["TerritoryKey", "order_year"])
     places = t.territories().select(F.col("SalesTerritoryKey").alias("TerritoryKey"), "Continent", "Country")
@@ -389,9 +389,9 @@ def revenue_rollup_territory_year(spark: SparkSession, source: str) -> DataFrame
 # Customers ------------------------------------------------------------------------------
 
 
-def customer_revenue(spark: SparkSession, source: str) -> DataFrame:
+def customer_revenue(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Orders, lines, units, revenue and first and last order date per customer key."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().where(F.col("CustomerKey").isNotNull()).select(
         "CustomerKey", "OrderNumber", "OrderDate", "ProductKey", "OrderQuantity"
     )
@@ -406,9 +406,9 @@ def customer_revenue(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_customers(spark: SparkSession, source: str, top: int = 100) -> DataFrame:
+def top_customers(spark: SparkSession, source: str, top: int = 100, layout: str = "parquet") -> DataFrame:
     """The customers with the highest revenue, ties to the smaller key, with full names."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().where(F.col("CustomerKey").isNotNull()).select("CustomerKey", "ProductKey", "OrderQuantity")
     revenue = (
         line_totals(sales, t.products(), ["CustomerKey"])
@@ -425,9 +425,9 @@ def top_customers(spark: SparkSession, source: str, top: int = 100) -> DataFrame
     )
 
 
-def new_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
+def new_customers_by_month(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Number of customer keys whose first dated order falls in each month."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     firsts = (
         t.sales().where(F.col("CustomerKey").isNotNull() & F.col("OrderDate").isNotNull())
         .groupBy("CustomerKey").agg(F.min("OrderDate").alias("first_order"))
@@ -437,9 +437,9 @@ def new_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def repeat_customers(spark: SparkSession, source: str) -> DataFrame:
+def repeat_customers(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Buying customers, those with two or more distinct orders, and their share."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     orders = (
         t.sales().where(F.col("CustomerKey").isNotNull() & F.col("OrderNumber").isNotNull())
         .groupBy("CustomerKey").agg(F.count_distinct("OrderNumber").alias("orders"))
@@ -452,16 +452,16 @@ def repeat_customers(spark: SparkSession, source: str) -> DataFrame:
     return counts.select("customers", "repeat_customers", share.alias("repeat_share"))
 
 
-def customers_without_orders(spark: SparkSession, source: str) -> DataFrame:
+def customers_without_orders(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Clean customers whose key is on no sales line."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     buyers = t.sales().where(F.col("CustomerKey").isNotNull()).select("CustomerKey").distinct()
     return t.customers().select("CustomerKey", "Full_Name").join(buyers, "CustomerKey", "left_anti")
 
 
-def revenue_by_demographics(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_demographics(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Customers, orders, units and revenue per gender and occupation of known customers."""
-    t = RetailTables(spark, source)
+    t = RetailTables(spark, source, layout)
     sales = t.sales().select("CustomerKey", "OrderNumber", "ProductKey", "OrderQuantity")
     profile = t.customers().select("CustomerKey", "Gender", "Occupation")
     lines = priced_lines(sales, t.products()).join(profile, "CustomerKey")

@@ -13,37 +13,37 @@ from strata.plans.reference_sql import sql_date, sql_int, with_tables
 from strata.plans.tables import RetailTables
 
 
-def silver_product(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).products()
+def silver_product(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).products()
 
 
-def silver_category(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).categories()
+def silver_category(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).categories()
 
 
-def silver_subcategory(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).subcategories()
+def silver_subcategory(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).subcategories()
 
 
-def silver_customer(spark: SparkSession, source: str) -> DataFrame:
+def silver_customer(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Typed, complete customers; the number kept is reported as ``customers_kept``."""
-    return RetailTables(spark, source).customers(Observation("silver_customer"))
+    return RetailTables(spark, source, layout).customers(Observation("silver_customer"))
 
 
-def silver_territory(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).territories()
+def silver_territory(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).territories()
 
 
-def silver_calendar(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).calendar()
+def silver_calendar(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).calendar()
 
 
-def silver_sales(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).sales()
+def silver_sales(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).sales()
 
 
-def silver_returns(spark: SparkSession, source: str) -> DataFrame:
-    return RetailTables(spark, source).returns()
+def silver_returns(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    return RetailTables(spark, source, layout).returns()
 
 
 # Reference SQL -------------------------------------------------------------------------

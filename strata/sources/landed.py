@@ -5,7 +5,9 @@ A ``Landing`` names one folder and one layout:
 * ``parquet``: ``<root>/<table>.parquet`` as exported, keys possibly typed as ``bigint``;
 * ``landing_csv``: ``<root>/<schema>_<table>.csv`` folders written by the database snapshot,
   every value text, read back with exact NULLs;
-* ``csv``: ``<root>/<table>.csv`` header CSV with Spark's default reading rules.
+* ``csv``: ``<root>/<table>.csv`` header CSV with Spark's default reading rules;
+* ``silver``: the typed tables ``bronze_to_silver`` writes (``<root>/Sales_Data`` and so on),
+  so reports read values typed once instead of parsing text on every run.
 
 Reads are lazy; nothing is scanned until a plan that uses the table runs, and Catalyst prunes
 the columns each plan needs.
@@ -39,7 +41,7 @@ SALES_FILES = {"order_lines_2020": 2020, "order_lines_2021": 2021, "order_lines_
 # The remote sports files.
 REMOTE_TABLES = ("athletes", "medals")
 
-LAYOUTS = ("parquet", "landing_csv", "csv")
+LAYOUTS = ("parquet", "landing_csv", "csv", "silver")
 
 
 @dataclass(frozen=True)
@@ -59,11 +61,13 @@ class Landing:
             return f"{root}/{table}.parquet"
         if self.layout == "landing_csv":
             return f"{root}/{self.schema}_{table}.csv"
+        if self.layout == "silver":
+            return f"{root}/{table}"
         return f"{root}/{table}.csv"
 
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
-        if self.layout == "parquet":
+        if self.layout in ("parquet", "silver"):
             return self.spark.read.parquet(path)
         if self.layout == "landing_csv":
             return read_landing_csv(self.spark, path)
