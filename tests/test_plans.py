@@ -31,3 +31,17 @@ def test_filters_reach_the_scan(spark):
     folder = data_dir("sf0.001")
     plan = _plan(reports.products_never_sold(spark, folder))
     assert "PushedFilters: [IsNotNull(ProductKey)]" in plan
+
+
+def test_sales_are_aggregated_per_product_before_the_product_join(spark):
+    folder = data_dir("sf0.001")
+    for query in (measures.total_revenue, reports.monthly_measures, reports.measures_by_category):
+        lines = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        # Some join on ProductKey takes, as its first child, an aggregate grouped by ProductKey.
+        pre_aggregated = [
+            below
+            for line, below in zip(lines, lines[1:])
+            if "Join " in line and "ProductKey" in line and "Aggregate [" in below
+            and "ProductKey" in below.split("Aggregate [", 1)[1].split("]", 1)[0]
+        ]
+        assert pre_aggregated, query.__name__
