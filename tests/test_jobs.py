@@ -14,6 +14,7 @@ from retail_rows import write_retail
 from strata.functions.names import ColumnNameCollision
 from strata.plans import jobs, measures, silver_views
 from strata.plans.silver import SILVER_TABLES
+from strata.plans.tables import RetailTables
 from strata.sources.csv import read_landing_csv, write_landing_csv
 from strata.sources.landed import SOURCE_TABLES
 from strata.sources.sinks import TargetExists, write_table
@@ -150,3 +151,15 @@ def test_rejected_customers_are_written_with_their_reason(spark, scratch):
     assert written.count() + report["Customer_Lookup"] == raw_rows
     assert written.where("reject_column IS NULL").count() == 0
     assert jobs.write_customer_rejects(spark, folder, f"{scratch}/again") == written.count()
+
+
+def test_silver_from_landing_equals_silver_from_raw(spark, scratch):
+    folder = data_dir("odd")
+    database = _source_database(spark, folder, scratch)
+    jobs.snapshot_database(spark, database, f"{scratch}/bronze", schema_label="dbo")
+    landed = RetailTables(spark, f"{scratch}/bronze", "landing_csv")
+    raw = RetailTables(spark, folder)
+    for accessor in ("sales", "products", "customers", "returns", "calendar", "territories", "categories", "subcategories"):
+        a, b = getattr(landed, accessor)(), getattr(raw, accessor)()
+        assert a.dtypes == b.dtypes, accessor
+        assert normalize(a.collect()) == normalize(b.collect()), accessor
