@@ -1,0 +1 @@
+"""Incremental ingestion of arriving files and continuously maintained gold measures."""
