@@ -462,14 +462,18 @@ def customers_without_orders(spark: SparkSession, source: str, layout: str = "pa
 def revenue_by_demographics(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Customers, orders, units and revenue per gender and occupation of known customers."""
     t = RetailTables(spark, source, layout)
-    sales = t.sales().select("CustomerKey", "OrderNumber", "ProductKey", "OrderQuantity")
+    sales = t.sales().where(F.col("CustomerKey").isNotNull()).select("CustomerKey", "OrderNumber", "ProductKey", "OrderQuantity")
     profile = t.customers().select("CustomerKey", "Gender", "Occupation")
-    lines = priced_lines(sales, t.products()).join(profile, "CustomerKey")
-    return lines.groupBy("Gender", "Occupation").agg(
+    # Lines collapse to one row per (customer, order) before meeting the customer table.
+    per_order = priced_lines(sales, t.products()).groupBy("CustomerKey", "OrderNumber").agg(
+        F.sum("OrderQuantity").alias("quantity"), F.sum("line_revenue").alias("revenue")
+    )
+    rows = per_order.join(profile, "CustomerKey")
+    return rows.groupBy("Gender", "Occupation").agg(
         F.count_distinct("CustomerKey").alias("customers"),
         F.count_distinct("OrderNumber").alias("orders"),
-        F.sum("OrderQuantity").cast("bigint").alias("quantitysold"),
-        money_total(F.col("line_revenue")).alias("totalrevenue"),
+        F.sum("quantity").cast("bigint").alias("quantitysold"),
+        money_total(F.col("revenue")).alias("totalrevenue"),
     )
 
 
