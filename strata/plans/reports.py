@@ -190,6 +190,26 @@ def monthly_return_rate(spark: SparkSession, source: str, layout: str = "parquet
     )
 
 
+def basket_size_by_month(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    """Orders per order month with their average lines and units and the largest basket.
+
+    Lines with a NULL order date or order number are left out; an order whose lines fall in
+    two months counts in both, as in ``monthly_measures``. Lines are first reduced to one row
+    per (month, order), so the averages are taken over orders.
+    """
+    t = RetailTables(spark, source, layout)
+    sales = t.sales().where(F.col("OrderDate").isNotNull() & F.col("OrderNumber").isNotNull())
+    baskets = sales.groupBy(start_of_month(F.col("OrderDate")).alias("month"), "OrderNumber").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("OrderQuantity").alias("units")
+    )
+    return baskets.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("lines").alias("avg_lines_per_order"),
+        F.avg("units").alias("avg_units_per_order"),
+        F.max("lines").cast("bigint").alias("max_lines_per_order"),
+    )
+
+
 def stock_lead_days(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Days from stock date to order date per order month, over lines with both dates."""
     t = RetailTables(spark, source, layout)
@@ -549,6 +569,13 @@ SELECT {sql_month('OrderDate')} AS month, CAST(count(StockDate) AS BIGINT) AS li
        CAST(max(CASE WHEN StockDate IS NOT NULL THEN OrderDate - StockDate END) AS INTEGER) AS max_lead_days
 FROM sales WHERE OrderDate IS NOT NULL GROUP BY 1"""
 
+BASKET_SIZE_BY_MONTH_SQL = f"""{with_tables('sales')}
+SELECT month, CAST(count(*) AS BIGINT) AS orders, avg(lines) AS avg_lines_per_order,
+       avg(units) AS avg_units_per_order, CAST(max(lines) AS BIGINT) AS max_lines_per_order
+FROM (SELECT {sql_month('OrderDate')} AS month, OrderNumber, count(*) AS lines, sum(OrderQuantity) AS units
+      FROM sales WHERE OrderDate IS NOT NULL AND OrderNumber IS NOT NULL GROUP BY 1, 2) b
+GROUP BY month"""
+
 _MONTHLY_REVENUE = f"""m AS (SELECT {sql_month('s.OrderDate')} AS month,
              CAST(sum(s.OrderQuantity * ps.price) AS DECIMAL(31,2)) AS totalrevenue
       FROM sales s LEFT JOIN ps ON s.ProductKey = ps.ProductKey
