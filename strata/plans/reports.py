@@ -457,6 +457,30 @@ def new_customers_by_month(spark: SparkSession, source: str, layout: str = "parq
     )
 
 
+def customer_retention_by_cohort(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
+    """Per cohort (month of a customer's first dated order) and months since it: customers who
+    ordered in that month, the cohort's size, and their share.
+
+    Offset 0 holds the whole cohort. Lines reduce to distinct (customer, month) pairs before the
+    join, so a customer with many lines adds at most one row per month.
+    """
+    t = RetailTables(spark, source, layout)
+    dated = t.sales().where(F.col("CustomerKey").isNotNull() & F.col("OrderDate").isNotNull())
+    active = dated.select("CustomerKey", start_of_month(F.col("OrderDate")).alias("month")).distinct()
+    cohorts = active.groupBy("CustomerKey").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    offset = F.months_between("month", "cohort_month").cast("int")
+    retained = (
+        active.join(cohorts, "CustomerKey")
+        .groupBy("cohort_month", offset.alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    share = F.col("customers").cast("double") / F.col("cohort_customers").cast("double")
+    return retained.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first", "customers", "cohort_customers", share.alias("retention_share")
+    )
+
+
 def repeat_customers(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Buying customers, those with two or more distinct orders, and their share."""
     t = RetailTables(spark, source, layout)
@@ -576,6 +600,17 @@ FROM (SELECT {sql_month('OrderDate')} AS month, OrderNumber, count(*) AS lines,
       FROM sales WHERE OrderDate IS NOT NULL AND OrderNumber IS NOT NULL GROUP BY 1, 2) b
 GROUP BY month"""
 
+CUSTOMER_RETENTION_BY_COHORT_SQL = f"""{with_tables('sales')},
+active AS (SELECT DISTINCT CustomerKey, {sql_month('OrderDate')} AS month FROM sales
+           WHERE CustomerKey IS NOT NULL AND OrderDate IS NOT NULL),
+cohorts AS (SELECT CustomerKey, min(month) AS cohort_month FROM active GROUP BY CustomerKey),
+sizes AS (SELECT cohort_month, count(*) AS n FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since_first,
+       CAST(count(*) AS BIGINT) AS customers, CAST(s.n AS BIGINT) AS cohort_customers,
+       CAST(count(*) AS DOUBLE) / s.n AS retention_share
+FROM active a JOIN cohorts c ON a.CustomerKey = c.CustomerKey JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, 2, s.n"""
+
 _MONTHLY_REVENUE = f"""m AS (SELECT {sql_month('s.OrderDate')} AS month,
              CAST(sum(s.OrderQuantity * ps.price) AS DECIMAL(31,2)) AS totalrevenue
       FROM sales s LEFT JOIN ps ON s.ProductKey = ps.ProductKey
