@@ -30,34 +30,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.shingles import common_shingles, shingle_sets
 from strata.llm.staging import staged
-from strata.llm.words import mix, ngram_hashes, slices, split_words
+from strata.llm.words import mix, slices
 
-#: A member shared by this share of the documents goes last in the order of rarity.
-COMMON_SHARE = 0.001
-#: So many common members are told apart at most; all others count as rare. This affects only speed.
-MOST_COMMON = 200_000
 #: Reading one entry of an inverted list and checking what it leads to costs as much as so many subsets.
 LIST_COST = 8
 BUCKETS = 128
-_COUNTED = 4_000_000
-
-
-def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
-    """Sorted distinct hashes of each text's n-word shingles, A-Z lower-cased.
-
-    A text with fewer words has one shingle, all its words; a text without words, or null, has none.
-    """
-    words = split_words(texts, lower=True)
-    codes, counts = words.hashes(), words.counts.tolist()
-    full = ngram_hashes(codes, n)
-    short = {k: ngram_hashes(codes, k) ^ np.uint64(k) for k in range(1, n) if k in counts}
-    for low, count in zip(words.first.tolist(), counts):
-        if count >= n:
-            members = np.sort(full[low : low + count - n + 1])
-            yield members[np.concatenate(([True], members[1:] != members[:-1]))]
-        else:
-            yield short[count][low : low + 1] if count else full[:0]
 
 
 def spare(size: int, threshold: tuple[int, int]) -> int:
@@ -73,40 +52,6 @@ def subset_border(threshold: tuple[int, int]) -> int:
     return size
 
 
-def common_shingles(docs: DataFrame, n: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that a large share of all documents have, and in how many they were counted.
-
-    Tasks count blocks of documents and report what is common within a block: a shingle common in the whole table is common in
-    some block. The result has at most ``MOST_COMMON`` entries.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: list[np.ndarray] = []
-
-        def common() -> pa.RecordBatch:
-            members, found = np.unique(np.concatenate(sets), return_counts=True)
-            often = found >= max(4, COMMON_SHARE * len(sets))
-            sets.clear()
-            return pa.RecordBatch.from_arrays([pa.array(members[often].view(np.int64)), pa.array(found[often])], ["shingle", "found"])
-
-        held = 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets.extend(shingle_sets(part.column("text"), n))
-                held += sum(map(len, sets[-part.num_rows :]))
-                if held > _COUNTED:
-                    yield common()
-                    held = 0
-        if sets:
-            yield common()
-
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "shingle long, found long")
-    top = counted.groupBy("shingle").agg(F.sum("found").alias("found")).orderBy(F.desc("found"), "shingle").limit(MOST_COMMON).toArrow()
-    members, found = top.column("shingle").to_numpy().view(np.uint64), top.column("found").to_numpy()
-    order = np.argsort(members)
-    return members[order], found[order]
-
-
 def signatures(docs: DataFrame, n: int, threshold: tuple[int, int], id_column: str, text: str) -> DataFrame:
     """Per document: set size, digest of the set, histogram, list entries and subsets with their sizes."""
     common, found = common_shingles(docs, n, text)
