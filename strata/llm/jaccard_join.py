@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.shingles import common_shingles, shingle_sets
+from strata.llm.shingles import common_codes, shingle_sets
 from strata.llm.staging import staged
 from strata.llm.words import mix, slices
 
@@ -54,7 +54,9 @@ def subset_border(threshold: tuple[int, int]) -> int:
 
 def signatures(docs: DataFrame, n: int, threshold: tuple[int, int], id_column: str, text: str) -> DataFrame:
     """Per document: set size, digest of the set, histogram, list entries and subsets with their sizes."""
-    common, found = common_shingles(docs, n, text)
+    # twice as many as enter a list: when common members step back, the next ones take their places
+    first = lambda texts: (members[: 2 * spare(len(members), threshold) + 2] for members in shingle_sets(texts, n))
+    common, found = common_codes(docs, first, text)
     border = subset_border(threshold)
 
     def rarest(members: np.ndarray) -> np.ndarray:

@@ -23,6 +23,8 @@ from strata.llm.words import slices
 SPACE = "▁"
 #: Longer words go through a heap, as rounds over them would take quadratic time.
 LONG_WORD = 2_000
+#: Text that is encoded at once: enough for many new words to merge together.
+TEXT_BYTES = 1 << 22
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 _NONE = np.iinfo(np.int64).max
@@ -205,7 +207,7 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(proto)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, TEXT_BYTES):
                 found = codec.encode(part.column(text).to_pylist())
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import ngram_hashes, slices, split_words
 
-#: A shingle is common when this share of the documents has it.
+#: A code is common when this share of the documents has it.
 COMMON_SHARE = 0.001
 MOST_COMMON = 200_000
-_COUNTED = 4_000_000
+_COUNTED = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, n: int, lower: bool = True) -> Iterator[np.ndarray]:
@@ -34,36 +34,38 @@ def shingle_sets(texts: pa.Array, n: int, lower: bool = True) -> Iterator[np.nda
             yield short[count][low : low + 1] if count else full[:0]
 
 
-def common_shingles(docs: DataFrame, n: int, text: str = "text", lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that a large share of all documents have, and in how many they were counted.
+def common_codes(docs: DataFrame, codes_of: Callable[[pa.Array], Iterable[np.ndarray]], text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Codes that a large share of all documents have, and in how many they were counted.
 
-    Tasks count blocks of documents and report what is common within a block: a shingle common in
-    the whole table is common in some block. The result has at most ``MOST_COMMON`` entries. Callers
-    use it to put common shingles last in an order, so it decides how fast a join is, not what it finds.
+    ``codes_of`` gives arrays of 64-bit codes for an array of texts. Tasks count blocks of documents and report what is common
+    within a block: what is common in the whole table is common in some block. The result has at most
+    ``MOST_COMMON`` entries. Callers put common codes last in an order, so they decide how fast a join is, not what it finds.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: list[np.ndarray] = []
+        held: list[np.ndarray] = []
+        texts = codes = 0
 
         def common() -> pa.RecordBatch:
-            members, found = np.unique(np.concatenate(sets), return_counts=True)
-            often = found >= max(4, COMMON_SHARE * len(sets))
-            sets.clear()
-            return pa.RecordBatch.from_arrays([pa.array(members[often].view(np.int64)), pa.array(found[often])], ["shingle", "found"])
+            values = np.sort(np.concatenate(held))
+            first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+            found = np.diff(np.append(first, len(values)))
+            often = found >= max(4, COMMON_SHARE * texts)
+            return pa.RecordBatch.from_arrays([pa.array(values[first[often]].view(np.int64)), pa.array(found[often])], ["code", "found"])
 
-        held = 0
         for batch in batches:
             for part in slices(batch, "text"):
-                sets.extend(shingle_sets(part.column("text"), n, lower))
-                held += sum(map(len, sets[-part.num_rows :]))
-                if held > _COUNTED:
+                new = list(codes_of(part.column("text")))
+                held += new
+                texts, codes = texts + part.num_rows, codes + sum(map(len, new))
+                if codes > _COUNTED:
                     yield common()
-                    held = 0
-        if sets:
+                    held, texts, codes = [], 0, 0
+        if held:
             yield common()
 
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "shingle long, found long")
-    top = counted.groupBy("shingle").agg(F.sum("found").alias("found")).orderBy(F.desc("found"), "shingle").limit(MOST_COMMON).toArrow()
-    members, found = top.column("shingle").to_numpy().view(np.uint64), top.column("found").to_numpy()
-    order = np.argsort(members)
-    return members[order], found[order]
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "code long, found long")
+    top = counted.groupBy("code").agg(F.sum("found").alias("found")).orderBy(F.desc("found"), "code").limit(MOST_COMMON).toArrow()
+    values, found = top.column("code").to_numpy().view(np.uint64), top.column("found").to_numpy()
+    order = np.argsort(values)
+    return values[order], found[order]

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.shingles import common_shingles
+from strata.llm.shingles import common_codes
 from strata.llm.staging import staged
-from strata.llm.words import ngram_hashes, ngram_starts, slices, split_words
+from strata.llm.words import Words, ngram_hashes, ngram_starts, slices, sliding_least, split_words
 
 WINDOW = 13
 ANCHOR = 5
@@ -28,10 +28,26 @@ ANCHOR = 5
 PRINT = 5
 
 
+def _anchors(words: Words, codes: np.ndarray, common: np.ndarray, window: int) -> np.ndarray:
+    """The smallest short sequence in each window of words; common ones count as large."""
+    order = ngram_hashes(codes, ANCHOR) >> np.uint64(1)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, order), len(common) - 1)
+        order[common[at] == order] |= np.uint64(1 << 63)
+    return sliding_least(order, window - ANCHOR + 1)
+
+
 def paths(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Edges grouped by minimizer: anchor, doc_id, start (word of the first edge) and prints of the edges."""
-    common, _ = common_shingles(docs, ANCHOR, lower=False)
-    top = np.uint64(1 << 63)
+
+    def used(texts: pa.Array) -> Iterator[np.ndarray]:
+        words = split_words(texts)
+        starts, _ = ngram_starts(words.first, window)
+        if len(starts):
+            anchors = _anchors(words, words.hashes(), np.zeros(0, np.uint64), window)[starts]
+            yield anchors[np.append(True, anchors[1:] != anchors[:-1])]
+
+    common, _ = common_codes(docs, used)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,25 +57,15 @@ def paths(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 if not len(starts):
                     continue
                 codes = words.hashes()
-                grams = ngram_hashes(codes, ANCHOR)
-                order = grams >> np.uint64(1)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-                    order[common[at] == grams] |= top
-                least, anchor = order[starts], starts.copy()
-                for ahead in range(1, window - ANCHOR + 1):
-                    other = order[starts + ahead]
-                    smaller = other < least
-                    least[smaller] = other[smaller]
-                    anchor[smaller] = starts[smaller] + ahead
+                anchors = _anchors(words, codes, common, window)[starts]
                 prints = ngram_hashes(codes, window)[starts].view(np.uint8).reshape(-1, 8)[:, :PRINT]
                 rows = np.repeat(np.arange(part.num_rows), counts)
-                first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1])))
+                first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])))
                 ends = np.append(first, len(starts)).astype(np.int32) * PRINT
                 packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(prints))])
                 ids = part.column("doc_id").take(pa.array(rows[first]))
                 places = (starts[first] - words.first[rows[first]]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(grams[anchor[first]].view(np.int64)), ids, pa.array(places), packed], ["anchor", "doc_id", "start", "prints"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[first].view(np.int64)), ids, pa.array(places), packed], ["anchor", "doc_id", "start", "prints"])
 
     return docs.where("doc_id is not null").mapInArrow(cut, "anchor long, doc_id long, start int, prints binary")
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,11 +105,22 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` consecutive words, ignoring text borders (see ``ngram_starts``)."""
-    count = max(0, len(hashes) - n + 1)
-    out = np.zeros(count, np.uint64)
-    for i in range(n):
-        out = out * _ODD + hashes[i : i + count]
-    return mix(out)
+    count = len(hashes) - n + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = (_UP, _DOWN) if len(hashes) <= BLOCK_BYTES else (_powers(_BASE, len(hashes)), _powers(pow(_BASE, -1, 1 << 64), count))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[n:] - sums[:count]) * down[:count])
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` neighbouring values."""
+    reach = 1
+    while reach * 2 <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[: len(values) - width + reach], values[width - reach :]) if width > reach else values
 
 
 def ngram_starts(first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +131,7 @@ def ngram_starts(first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(int(ends[-1]) if len(ends) else 0) + shift, counts
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most_bytes`` of text, so memory stays bounded.
 
     A single longer text forms a run of its own.
