@@ -2,8 +2,8 @@
 
 Each half-step points the neighbours of a node at the smallest of them (Kiveris et al., "Connected
 Components in MapReduce and Beyond"). The number of steps grows with the logarithm of the longest
-chain, and links only ever get fewer. Minima are combined before the shuffle and joined back as a
-table, so a node with very many links doesn't fall to one task.
+chain, and links only ever get fewer. Minima are combined before the shuffle, and the links of a node
+stream through the join with its minimum, so memory doesn't depend on how many a node has.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from strata.llm.staging import staged
 
 def _with_least(links: DataFrame) -> DataFrame:
     """``links`` (a, b) with ``least``, the smallest of a and its neighbours."""
-    links = staged(links, "links")
-    least = staged(links.groupBy("a").agg(F.min("b").alias("m")), "least")
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
     return links.join(least, "a").select("a", "b", F.least("a", "m").alias("least"))
 
 
@@ -39,10 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is the smallest node reachable. Links to oneself, repeated links and links with
     a null end are ignored; without links the result is empty.
     """
-    links = links.select("a", "b").where("a != b").distinct()
+    links = staged(links.select("a", "b").where("a != b").distinct(), "links")
     seen = None
     while True:
-        links = staged(_small_star(_large_star(links)), "stars")
+        links = staged(_small_star(staged(_large_star(links), "stars")), "stars")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen or not now[0]:
             break

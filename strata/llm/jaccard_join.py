@@ -188,6 +188,8 @@ def _compared(n: int, threshold: tuple[int, int]):
 def _linked(pairs: DataFrame, docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the threshold."""
     pairs = staged(pairs.distinct(), "possible")
+    if pairs.isEmpty():
+        return pairs
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
