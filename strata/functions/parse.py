@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Shapes accepted by the parsers.
-INTEGER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d*)\s*$"
-INTEGER_PARTS = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
-MONEY_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+INTEGER_TEXT = r"^ *[+-]?\d+(\.\d*)? *\z"
+INTEGER_PARTS = r"^ *([+-]?)(\d*)(\.\d*)? *\z"
+MONEY_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+DATE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 MONEY_TYPE = "decimal(10,2)"
 
@@ -39,7 +39,7 @@ def _as_column(col: Column | str) -> Column:
 def parse_integer(col: Column | str, type_name: str = "int") -> Column:
     """Parse integer text; the fraction is truncated toward zero, bad text is NULL."""
     c = _as_column(col)
-    # "sign" + "0" + "whole digits" keeps ".5" and "-.5" at 0 and leaves the range check to try_cast.
+    # the range check is left to try_cast
     whole = F.regexp_replace(c, INTEGER_PARTS, "$10$2")
     return F.when(c.rlike(INTEGER_TEXT), whole.try_cast(type_name))
 

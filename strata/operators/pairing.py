@@ -15,8 +15,8 @@ that identity to aggregate before they join:
   before any shuffle, so the join carries no skew and moves little data;
 * ``pair_totals``: the same when the grouping is on the product side (category, subcategory);
 * ``priced_lines``: line-level prices for outputs at line or order grain, where there is nothing
-  to pre-aggregate; the join strategy (broadcast or shuffle) is left to Catalyst's size estimate
-  and AQE's runtime statistics, which also split skewed partitions.
+  to pre-aggregate. The lines of one product are
+  dealt over ``SALTS`` tasks, so a best seller does not fall to one of them.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ PROFIT_TYPE = "decimal(32,2)"
 LINE_MONEY_TYPE = "decimal(21,2)"
 
 
+#: Tasks that the lines of one product are spread over when they are priced one by one.
+SALTS = 16
+
+
 def product_sums(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per product key (and ``by``): row count and sums of price and cost over its rows."""
     return (
@@ -104,8 +108,11 @@ def priced_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     line has no product row, a NULL quantity, or only NULL prices (costs).
     """
     sums = product_sums(products).select("ProductKey", "price_sum", "cost_sum")
+    # A best seller's lines are dealt over SALTS tasks, each with its own copy of the product's sums.
+    sums = sums.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(*(c for c in sales.columns if c != "ProductKey")), F.lit(SALTS)).cast("int")
     return (
-        sales.join(sums, "ProductKey", "left")
+        sales.withColumn("salt", salt).join(sums, ["ProductKey", "salt"], "left").drop("salt")
         .withColumn("line_revenue", F.col("OrderQuantity") * F.col("price_sum"))
         .withColumn("line_cost", F.col("OrderQuantity") * F.col("cost_sum"))
         .drop("price_sum", "cost_sum")

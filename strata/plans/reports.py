@@ -239,10 +239,9 @@ def running_revenue_by_month(spark: SparkSession, source: str, layout: str = "pa
 def month_over_month_revenue(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
     """Monthly revenue beside the previous calendar month's, with percentage growth."""
     monthly = _monthly_revenue(RetailTables(spark, source, layout))
-    previous = monthly.select(
-        F.add_months("month", 1).alias("month"), F.col("totalrevenue").alias("previous_revenue")
-    )
-    joined = monthly.join(previous, "month", "left")
+    before = Window.orderBy("month")  # one row per month
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    joined = monthly.withColumn("previous_revenue", F.when(follows, F.lag("totalrevenue").over(before)))
     growth = F.try_divide(
         (F.col("totalrevenue") - F.col("previous_revenue")).cast("double"), F.col("previous_revenue").cast("double")
     ) * F.lit(100.0)
@@ -392,13 +391,17 @@ def revenue_rollup_territory_year(spark: SparkSession, source: str, layout: str
     sales = t.sales().select("TerritoryKey", F.year("OrderDate").alias("order_year"), "ProductKey", "OrderQuantity")
     per_territory = line_totals(sales, t.products(), ["TerritoryKey", "order_year"])
     places = t.territories().select(F.col("SalesTerritoryKey").alias("TerritoryKey"), "Continent", "Country")
-    rows = per_territory.join(places, "TerritoryKey", "left")
+    rows = per_territory.join(places, "TerritoryKey", "left").withColumn("sold", F.lit(1))
+    # one row without sales, so that the grand total exists even for an empty table
+    rows = rows.unionByName(spark.range(1).select(), allowMissingColumns=True)
     sets = [["Continent", "Country", "order_year"], ["Continent", "order_year"], ["order_year"], []]
     rolled = rows.groupingSets(sets, "Continent", "Country", "order_year").agg(
         F.grouping_id().alias("gid"),
+        F.count("sold").alias("sold"),
         F.sum("quantity").alias("quantitysold"),
         F.sum("revenue").cast(TOTAL_TYPE).alias("totalrevenue"),
     )
+    rolled = rolled.where("sold > 0 or gid = 7")
     level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 2, 2).when(F.col("gid") == 6, 1).otherwise(0)
     return rolled.select(
         level.cast("int").alias("level"), "Continent", "Country", F.col("order_year").cast("int").alias("order_year"),

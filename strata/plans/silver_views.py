@@ -25,9 +25,9 @@ def silver_subcategory(spark: SparkSession, source: str, layout: str = "parquet"
     return RetailTables(spark, source, layout).subcategories()
 
 
-def silver_customer(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
-    """Typed, complete customers; the number kept is reported as ``customers_kept``."""
-    return RetailTables(spark, source, layout).customers(Observation("silver_customer"))
+def silver_customer(spark: SparkSession, source: str, layout: str = "parquet", observation: Observation | None = None) -> DataFrame:
+    """Typed, complete customers; ``observation`` reports the number kept as ``customers_kept``."""
+    return RetailTables(spark, source, layout).customers(observation or Observation())
 
 
 def silver_territory(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:

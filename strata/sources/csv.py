@@ -59,7 +59,8 @@ def write_landing_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     check_targets(spark, [path], mode)
     obs = Observation(f"landed-{uuid.uuid4().hex}")
     lines = landing_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    lines.write.mode(mode).text(path)
+    # One file per partition: only the first line of a partition carries the header.
+    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
     rows = int(obs.get["rows"])
     if rows == 0:
         # An empty table still lands its header so that the folder keeps its column names.

@@ -63,7 +63,7 @@ class RemoteCsvReader(DataSourceReader):
         )
         read = pacsv.ReadOptions(use_threads=False, block_size=1 << 22)
         convert = pacsv.ConvertOptions(
-            column_types={n: pa.string() for n in self.names}, strings_can_be_null=False, quoted_strings_can_be_null=False
+            column_types={n: pa.string() for n in self.names}, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
         )
         with urllib.request.urlopen(partition.value, timeout=self.timeout) as response:
             body = io.BufferedReader(response, buffer_size=1 << 20)

@@ -39,8 +39,10 @@ def arrivals(
     return reader.load(folder)
 
 
-def typed_sales_stream(spark: SparkSession, folder: str, *, fmt: str = "parquet", schema: str = SALES_RAW_SCHEMA) -> DataFrame:
-    return apply_cast_spec(arrivals(spark, folder, schema, fmt=fmt, max_files_per_trigger=1), SALES_SPEC)
+def typed_sales_stream(
+    spark: SparkSession, folder: str, *, fmt: str = "parquet", schema: str = SALES_RAW_SCHEMA, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    return apply_cast_spec(arrivals(spark, folder, schema, fmt=fmt, max_files_per_trigger=max_files_per_trigger), SALES_SPEC)
 
 
 def typed_returns_stream(

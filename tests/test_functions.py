@@ -28,7 +28,7 @@ from strata.functions import (
 
 INTEGER_CASES = [
     ("12", 12), (" 12 ", 12), ("12.7", 12), ("12.", 12), ("-12.7", -12), ("+3", 3),
-    ("2147483647.9", 2147483647), (".5", 0), (".", 0), ("-.5", 0),
+    ("2147483647.9", 2147483647), (".5", None), (".", None), ("-.5", None), ("\t12", None), ("12\n", None),
     ("1e3", None), ("SO1", None), ("", None), ("2147483648", None), ("$90,000", None),
     ("1_000", None), ("0x10", None), ("+", None), (" ", None), (None, None), ("1 2", None),
 ]
@@ -42,7 +42,7 @@ MONEY_CASES = [
 DATE_CASES = [
     ("2020-02-29", dt.date(2020, 2, 29)), ("2021-02-29", None), ("2020-1-5", None),
     ("2020-01-05 00:00:00.0000000", None), ("1/5/2020", None), (" 2020-01-05", None), ("", None),
-    ("unknown", None), (None, None),
+    ("unknown", None), (None, None), ("2020-01-01\n", None),
 ]
 
 

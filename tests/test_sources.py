@@ -9,7 +9,7 @@ import pytest
 
 from strata.plans import jobs
 from strata.sources.catalog import base_tables, read_catalog_table
-from strata.sources.csv import read_header_csv, read_landing_csv
+from strata.sources.csv import read_header_csv, read_landing_csv, write_landing_csv
 from strata.sources.remote import read_remote_csv
 
 
@@ -29,8 +29,8 @@ def test_remote_parts_read_as_text(spark, scratch):
     df = read_remote_csv(spark, urls)
     assert df.columns == ["PersonName", "Country", "Discipline"]
     assert df.rdd.getNumPartitions() == 2
-    rows = sorted(tuple(r) for r in df.collect())
-    assert rows == sorted([("ØSTBY Kari", "Team Anan", "Diving"), (' "A B" ', "x", ""), ('ROE "Jo"', "Team Rentor", "Long\nJump")])
+    rows = {tuple(r) for r in df.collect()}
+    assert rows == set([("ØSTBY Kari", "Team Anan", "Diving"), (' "A B" ', "x", None), ('ROE "Jo"', "Team Rentor", "Long\nJump")])
 
 
 def test_remote_parts_must_share_header(spark, scratch):
@@ -78,3 +78,13 @@ def test_catalog_reads_pass_options_to_the_scan(spark, scratch):
     spark.range(10).write.parquet(f"{scratch}/t")
     spark.sql(f"CREATE TABLE {database}.t USING parquet LOCATION '{scratch}/t'")
     assert read_catalog_table(spark, database, "t", {"mergeSchema": "false"}).count() == 10
+
+
+def test_landing_keeps_rows_under_a_session_file_limit(spark, scratch):
+    previous = spark.conf.get("spark.sql.files.maxRecordsPerFile")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 4)
+    try:
+        write_landing_csv(spark.range(10).coalesce(1), f"{scratch}/limited.csv")
+    finally:
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
+    assert {r.id for r in read_landing_csv(spark, f"{scratch}/limited.csv").collect()} == {str(i) for i in range(10)}
