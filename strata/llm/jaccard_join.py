@@ -6,12 +6,13 @@ large sets are joined in different ways, and a cost comparison draws the border
 * **Small sets** list every subset that an eligible partner could share with them: those that
   leave out no more members than the threshold allows. Two small sets link exactly when they list a common
   subset that is large enough for both, so one equality join settles them.
-* **Large sets** would have too many subsets. They enter inverted lists under their rarest members,
-  just so many that linked sets must meet in one list. Scanning the lists gives candidate pairs,
+* **Large sets** would have too many subsets. Each is cut into parts by ranges of its members' hashes, one part more
+  than linked sets can differ in members, and enters an inverted list under each part. Linked sets must have an equal
+  part, so they meet in a list. Scanning the lists gives candidate pairs,
   which a bound on shingle histograms thins out before the full sets are compared.
 
-Equal sets are collapsed first. Members that very many documents share are counted over the whole
-table and come last in the order of rarity, so common passages cause no long lists. In each list the
+Equal sets are collapsed first. The members of a common passage spread over all parts, among those of the rest of
+the text, so documents that only share a passage don't meet. In each list the
 first document is compared with all others; only where that leaves documents of one list in
 different groups are the remaining pairs across those groups compared. No link between two groups can be
 missed, and a group of thousands of near copies costs one comparison per copy instead of all pairs.
@@ -19,10 +20,11 @@ missed, and a group of thousands of near copies costs one comparison per copy in
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import combinations
-from math import comb
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.shingles import common_codes, shingle_sets
+from strata.llm.shingles import shingle_sets
 from strata.llm.staging import staged
 from strata.llm.words import mix, slices
 
@@ -52,21 +54,46 @@ def subset_border(threshold: tuple[int, int]) -> int:
     return size
 
 
+class Parts:
+    """Cuts sets into parts so that linked sets have an equal part.
+
+    Sizes fall into classes so narrow that linked sets are in the same or in neighbouring ones. A set is cut for its own class and for
+    the next, and two sets meet in the class of the larger one. There are some more parts than needed: so many that
+    a set rarely has more empty parts than that, and then an equal part with members is certain.
+    """
+
+    def __init__(self, threshold: tuple[int, int]) -> None:
+        self.threshold = threshold
+        self.lows = [1]
+        self.counts: list[tuple[int, int]] = []  # parts and spare parts per class
+
+    def _grow(self, size: int) -> None:
+        num, den = self.threshold
+        while len(self.lows) < 3 or self.lows[-2] <= size:
+            self.lows.append(self.lows[-1] * den // num + 1)
+            needed = 2 * (self.lows[-1] - 1) * (den - num) // (den + num) + 1
+            empty = needed * exp(-self.lows[max(0, len(self.lows) - 3)] / needed)
+            more = ceil(empty + 4 * sqrt(empty)) if needed > 1 else 0
+            self.counts.append((needed + more, more))
+
+    def keys(self, members: np.ndarray) -> np.ndarray:
+        """One 64-bit key per part of a sorted set of hashes."""
+        self._grow(len(members))
+        own, found = bisect_right(self.lows, len(members)) - 1, []
+        for level in (own, own + 1):
+            count, more = self.counts[level]
+            part = (members >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            salt = np.uint64(level << 32)
+            found.append(np.add.reduceat(members, starts) ^ mix(part[starts] + salt))
+            if count - len(starts) > more:
+                found.append(mix(np.setdiff1d(np.arange(count, dtype=np.uint64), part[starts]) + salt))
+        return np.concatenate(found)
+
+
 def signatures(docs: DataFrame, n: int, threshold: tuple[int, int], id_column: str, text: str) -> DataFrame:
     """Per document: set size, digest of the set, histogram, list entries and subsets with their sizes."""
-    # twice as many as enter a list: when common members step back, the next ones take their places
-    first = lambda texts: (members[: 2 * spare(len(members), threshold) + 2] for members in shingle_sets(texts, n))
-    common, found = common_codes(docs, first, text)
-    border = subset_border(threshold)
-
-    def rarest(members: np.ndarray) -> np.ndarray:
-        count = spare(len(members), threshold) + 1
-        if not len(common):
-            return members[:count]
-        at = np.minimum(np.searchsorted(common, members), len(common) - 1)
-        often = np.where(common[at] == members, found[at], 0)
-        rare = members[often == 0]
-        return rare[:count] if len(rare) >= count else members[np.lexsort((members, often))[:count]]
+    border, parts = subset_border(threshold), Parts(threshold)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +113,7 @@ def signatures(docs: DataFrame, n: int, threshold: tuple[int, int], id_column: s
                                 subsets.append((whole - sum(codes[i] for i in gone)) % (1 << 64) - (1 << 63))
                                 sizes.append(size - left_out)
                     # a partner of more than ``border`` members is found through the lists only
-                    lists = rarest(members).view(np.int64) if (border + 1) * threshold[0] <= size * threshold[1] else []
+                    lists = parts.keys(members).view(np.int64) if (border + 1) * threshold[0] <= size * threshold[1] else []
                     spread = np.minimum(np.bincount((members >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
                     rows.append((doc_id, size, blake2b(members.tobytes(), digest_size=16).digest(), spread.tobytes(), lists, subsets, sizes))
                 columns = list(zip(*rows))
@@ -122,7 +149,7 @@ def _possible(threshold: tuple[int, int]):
 def _scanned(threshold: tuple[int, int]):
     """Scan inverted lists for pairs of different groups that can link.
 
-    Rows come sorted by shingle and size. Each document is held against those after it whose size is
+    Rows come sorted by part and size. Each document is held against those after it whose size is
     in reach, a block at a time, so only the pairs that remain ever become rows.
     """
     num, den = threshold
@@ -145,10 +172,10 @@ def _scanned(threshold: tuple[int, int]):
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # of the list that the last batch ended in
         for batch in batches:
-            shingles = batch.column("shingle").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(shingles)) + 1).tolist(), batch.num_rows]
+            keys = batch.column("part").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), batch.num_rows]
             for low, high in zip(cuts, cuts[1:]):
-                if held and high > low and held[0].column("shingle")[0].as_py() != shingles[low]:
+                if held and high > low and held[0].column("part")[0].as_py() != keys[low]:
                     yield scan(pa.Table.from_batches(held))
                     held = []
                 if high > low:
@@ -228,11 +255,10 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (4,
     small = subsets.where((F.col("a") != F.col("b")) & (F.col("both") * den >= num * (F.col("size") + F.col("least") - F.col("both")))).select("a", "b")
 
     # large sets: documents that meet in an inverted list
-    met = Window.partitionBy("shingle")
-    lists = distinct.select("node", "size", F.explode("lists").alias("shingle"))
-    lists = staged(lists.select("shingle", "node", "size", F.min(F.struct("node", "size")).over(met).alias("first"), F.max("node").over(met).alias("last")).where("first.node != last").drop("last"), "lists")
-    in_reach = lambda x, y: (F.least(x, y) * den >= F.greatest(x, y) * num)
-    pairs = lists.where((F.col("node") != F.col("first.node")) & in_reach(F.col("size"), F.col("first.size"))).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    met = Window.partitionBy("part")
+    lists = distinct.select("node", F.explode("lists").alias("part"))
+    lists = staged(lists.select("part", "node", F.min("node").over(met).alias("first"), F.max("node").over(met).alias("last")).where("first != last").drop("last"), "lists")
+    pairs = lists.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     about = described.where("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "spread")
     for side in ("a", "b"):
         pairs = pairs.join(about.select(*(F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in about.columns)), side)
@@ -241,10 +267,10 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (4,
     groups = staged(connected_components(links), "groups")
 
     # lists whose documents are still in different groups
-    grouped = staged(lists.select("shingle", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
-    spans = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    apart = grouped.join(spans, "shingle", "left_semi").join(about, "node").select("shingle", "node", "size", "component", "spread")
-    apart = apart.repartition("shingle").sortWithinPartitions("shingle", "size").mapInArrow(_scanned(threshold), "a long, b long")
+    grouped = staged(lists.select("part", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
+    spans = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("part")
+    apart = grouped.join(spans, "part", "left_semi").join(about, "node").select("part", "node", "size", "component", "spread")
+    apart = apart.repartition("part").sortWithinPartitions("part", "size").mapInArrow(_scanned(threshold), "a long, b long")
     more = staged(_linked(apart, docs, n, threshold), "linked")
     if not more.isEmpty():
         groups = staged(connected_components(links.unionByName(more)), "groups")

@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,19 @@ def test_words_are_split_at_ascii_spaces_only():
     assert words.counts.tolist() == [len(WORD.findall(t or "")) for t in texts]
 
 
+@pytest.mark.parametrize("threshold", [(9, 10), (4, 5), (1, 2)])
+def test_linked_sets_have_an_equal_part(threshold):
+    draw, parts = np.random.default_rng(1), jaccard_join.Parts(threshold)
+    num, den = threshold
+    for size in [*range(2, 60), *draw.integers(60, 3000, 60).tolist()]:
+        members = draw.integers(0, 1 << 64, size * 3, np.uint64)
+        for added in range(0, size * (den - num) // num + 1, max(1, size // 20)):
+            # the largest number of members that may go while the two still link
+            gone = max(0, (size * den - num * (size + added)) // den)
+            a, b = np.sort(members[:size]), np.sort(members[gone : size + added])
+            assert np.intersect1d(parts.keys(a), parts.keys(b)).size
+
+
 @pytest.mark.parametrize("n, threshold", [(3, (9, 10)), (5, (4, 5))])
 def test_similar_groups_match_all_pairs(docs, n, threshold):
     table, texts = docs
