@@ -24,7 +24,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import combinations
-from math import ceil, comb, exp, sqrt
+from math import ceil, comb, exp, factorial, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -58,36 +58,44 @@ class Parts:
     """Cuts sets into parts so that linked sets have an equal part.
 
     Sizes fall into classes so narrow that linked sets are in the same or in neighbouring ones. A set is cut for its own class and for
-    the next, and two sets meet in the class of the larger one. There are some more parts than needed: so many that
-    a set rarely has more empty parts than that, and then an equal part with members is certain.
+    the next, and two sets meet in the class of the larger one. Parts with no or a single member are weak: many sets
+    would meet there. So there are some more parts than needed, and a set with no more weak parts than that leaves them out: linked
+    sets still have another equal part. A set with more of them, which is rare, enters them all. Where small parts are too frequent, only empty ones are weak.
     """
 
     def __init__(self, threshold: tuple[int, int]) -> None:
         self.threshold = threshold
         self.lows = [1]
-        self.counts: list[tuple[int, int]] = []  # parts and spare parts per class
+        self.counts: list[tuple[int, int, int]] = []  # per class: parts, spare parts, and members of the largest weak part
 
     def _grow(self, size: int) -> None:
         num, den = self.threshold
         while len(self.lows) < 3 or self.lows[-2] <= size:
             self.lows.append(self.lows[-1] * den // num + 1)
             needed = 2 * (self.lows[-1] - 1) * (den - num) // (den + num) + 1
-            empty = needed * exp(-self.lows[max(0, len(self.lows) - 3)] / needed)
-            more = ceil(empty + 4 * sqrt(empty)) if needed > 1 else 0
-            self.counts.append((needed + more, more))
+            members = self.lows[max(0, len(self.lows) - 3)] / needed / 1.1
+            for weak in (1, 0):
+                expected = needed * exp(-members) * sum(members**k / factorial(k) for k in range(weak + 1))
+                more = ceil(expected + 4 * sqrt(expected)) if needed > 1 else 0
+                if more <= needed / 8:
+                    break
+            self.counts.append((needed + more, more, weak))
 
     def keys(self, members: np.ndarray) -> np.ndarray:
         """One 64-bit key per part of a sorted set of hashes."""
         self._grow(len(members))
         own, found = bisect_right(self.lows, len(members)) - 1, []
         for level in (own, own + 1):
-            count, more = self.counts[level]
+            count, more, weak = self.counts[level]
             part = (members >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             salt = np.uint64(level << 32)
-            found.append(np.add.reduceat(members, starts) ^ mix(part[starts] + salt))
-            if count - len(starts) > more:
-                found.append(mix(np.setdiff1d(np.arange(count, dtype=np.uint64), part[starts]) + salt))
+            keys = np.add.reduceat(members, starts) ^ mix(part[starts] + salt)
+            strong = np.diff(np.append(starts, len(members))) > weak
+            if count - strong.sum() <= more:
+                found.append(keys[strong])
+            else:
+                found += [keys, mix(np.setdiff1d(np.arange(count, dtype=np.uint64), part[starts]) + salt)]
         return np.concatenate(found)
 
 
