@@ -25,7 +25,9 @@ from strata.plans.reference_sql import (
 )
 from strata.plans.silver import customer_rejects_of
 from strata.plans.tables import RetailTables
+from strata.session import scratch_path
 from strata.sources.landed import REMOTE_TABLES, SALES_FILES, SOURCE_TABLES
+from strata.sources.sinks import read_table, write_table
 
 _SALES_CHECKS = {"OrderDate": "date", "StockDate": "date", "OrderLineItem": "int", "OrderQuantity": "int"}
 
@@ -68,13 +70,15 @@ def bronze_cast_failures(spark: SparkSession, source: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def customer_rejects(spark: SparkSession, source: str) -> DataFrame:
+def customer_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customers the silver cleaning drops, with the first column that is NULL after parsing.
 
-    ``strata.plans.jobs.write_customer_rejects`` writes them to a quarantine table, and
-    ``bronze_to_silver(..., rejects_dir=...)`` does so while building silver.
+    They are written to the quarantine table ``target``, by default in the session's scratch folder, and read back from there.
+    ``bronze_to_silver(..., rejects_dir=...)`` writes them while building silver.
     """
-    return customer_rejects_of(RetailTables(spark, source).raw("customer_lookup"))
+    target = target or scratch_path(spark, "customer-rejects")
+    write_table(customer_rejects_of(RetailTables(spark, source).raw("customer_lookup")), target)
+    return read_table(spark, target)
 
 
 def _orphans(rows: DataFrame, products: DataFrame, count_name: str, quantity: str) -> DataFrame:

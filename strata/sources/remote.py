@@ -39,6 +39,10 @@ class RemotePart(InputPartition):
         self.url = url
 
 
+#: Bytes parsed at once, at first and at most.
+FIRST_BLOCK, LARGEST_BLOCK = 1 << 22, 1 << 30
+
+
 class RemoteCsvReader(DataSourceReader):
     def __init__(self, urls: list[str], schema: StructType, options: dict[str, str]) -> None:
         self.urls = urls
@@ -61,19 +65,34 @@ class RemoteCsvReader(DataSourceReader):
             double_quote=not self.escape,
             newlines_in_values=True,
         )
-        read = pacsv.ReadOptions(use_threads=False, block_size=1 << 22)
         convert = pacsv.ConvertOptions(
             column_types={n: pa.string() for n in self.names}, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
         )
-        with urllib.request.urlopen(partition.value, timeout=self.timeout) as response:
-            body = io.BufferedReader(response, buffer_size=1 << 20)
-            if not body.peek(1):
+        # The part is parsed block by block as it downloads, so memory stays bounded. A record longer than a
+        # block starts the part again with larger blocks, after the rows that were already read.
+        size, done = FIRST_BLOCK, 0
+        while True:
+            read = pacsv.ReadOptions(use_threads=False, block_size=size)
+            try:
+                with urllib.request.urlopen(partition.value, timeout=self.timeout) as response:
+                    body = io.BufferedReader(response, buffer_size=1 << 20)
+                    if not body.peek(1):
+                        return
+                    reader = pacsv.open_csv(body, read_options=read, parse_options=parse, convert_options=convert)
+                    if reader.schema.names != self.names:
+                        raise ValueError(f"{partition.value}: header {reader.schema.names} differs from {self.names}")
+                    seen = 0
+                    for batch in reader:
+                        new = batch.slice(min(max(done - seen, 0), batch.num_rows))
+                        seen += batch.num_rows
+                        if new.num_rows:
+                            done = seen
+                            yield new
                 return
-            # The part is parsed batch by batch as it downloads, so memory stays bounded.
-            reader = pacsv.open_csv(body, read_options=read, parse_options=parse, convert_options=convert)
-            if reader.schema.names != self.names:
-                raise ValueError(f"{partition.value}: header {reader.schema.names} differs from {self.names}")
-            yield from reader
+            except pa.ArrowInvalid as error:
+                if "straddling" not in str(error) or size >= LARGEST_BLOCK:
+                    raise
+                size *= 4
 
 
 class RemoteCsvDataSource(DataSource):

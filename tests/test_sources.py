@@ -6,8 +6,10 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans import jobs
+from strata.sources import remote
 from strata.sources.catalog import base_tables, read_catalog_table
 from strata.sources.csv import read_header_csv, read_landing_csv, write_landing_csv
 from strata.sources.remote import read_remote_csv
@@ -88,3 +90,13 @@ def test_landing_keeps_rows_under_a_session_file_limit(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
     assert {r.id for r in read_landing_csv(spark, f"{scratch}/limited.csv").collect()} == {str(i) for i in range(10)}
+
+
+def test_remote_records_longer_than_a_block(tmp_path):
+    rows = [("1", "a")] * 300_000 + [("2", "x" * (9 << 20)), ("3", "b")]
+    file = tmp_path / "long.csv"
+    file.write_text("id,note\n" + "".join(f"{i},{note}\n" for i, note in rows))
+    schema = StructType([StructField(n, StringType()) for n in ("id", "note")])
+    reader = remote.RemoteCsvReader([file.as_uri()], schema, {})
+    found = [tuple(r.values()) for batch in reader.read(reader.partitions()[0]) for r in batch.to_pylist()]
+    assert found == rows
