@@ -1,21 +1,21 @@
-"""Attributing each return to the sales line it most plausibly undoes.
+"""Attributing each returned unit to the sales line it most plausibly undoes.
 
-Returns are not linked to orders, so a return is matched to the latest sales line of the same
-product sold in the same territory on or before the return date (ties on that day go to the
-greatest order number, then line item). With that link, returned units and money can be netted
-off per order or per customer.
+Returns are not linked to orders, so returned units are matched to the latest units of the same
+product sold in the same territory on or before the return date that no earlier return took back
+(on one day, those of the greatest order number, then line item, go first). A line never gets back
+more than it sold, and every returned unit is counted once. With that link, returned units and
+money can be netted off per order or per customer.
 
-The match is an as-of join built from distributed operators:
+The match works on unit totals first and on rows last:
 
-1. the distinct (product, territory, day) of sales lines and of returns are stacked, and a
-   window per (product, territory), ordered by day, carries the last sale day forward to each
-   return day;
-2. only the lines of matched sale days are compared to pick each day's representative line;
-3. return rows join back to their matched day and its line.
+1. sold and returned units are summed per product, territory and day;
+2. per product and territory, each return day takes units from the latest sale days that still
+   have some. That list has one entry per calendar day, so its size is bounded by the time span,
+   not by how many lines a hot product has;
+3. each day's units are laid out in a row, once by sales line and once by the return day that took them, and cut
+   wherever either changes; the same again per return day, by return row.
 
-Every pass over all lines is a hash aggregation, and a window partition holds at most one row
-per calendar day for each side, so its size is bounded by the time span, not by how many lines
-a hot product has.
+The last step sorts within a product, territory and day, and only lines of days with returned units take part.
 """
 
 from __future__ import annotations
@@ -32,48 +32,95 @@ MATCH_KEYS = ("ProductKey", "TerritoryKey")
 LINE_FIELDS = ("OrderNumber", "OrderLineItem", "CustomerKey", "OrderDate")
 
 
+SHARES = "array<struct<return_day: date, return_start: long, sale_day: date, sale_start: long, units: long>>"
+
+
+def _taken_back(days):
+    """Share returned units among sale days, latest first; units left over have no sale day.
+
+    ``days`` lists (day, sold, returned). ``return_start`` and ``sale_start`` count the units of that
+    day that were shared out before.
+    """
+    shares, unreturned = [], []
+    for day, sold, returned in sorted(days):
+        if sold:
+            unreturned.append((day, 0, sold))
+        done = 0
+        while done < returned and unreturned:
+            sale_day, start, left = unreturned.pop()
+            units = min(left, returned - done)
+            shares.append((day, done, sale_day, start, units))
+            done += units
+            if units < left:
+                unreturned.append((sale_day, start + units, left - units))
+        if done < returned:
+            shares.append((day, done, None, None, returned - done))
+    return shares
+
+
+def _laid_out(rows: DataFrame, by: list[str], units: str, *order) -> DataFrame:
+    """``rows`` with ``start``, the units of the rows before it within ``by``."""
+    before = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("start", F.sum(F.col(units).cast("long")).over(before) - F.col(units))
+
+
+def _overlaps(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Where intervals of both sides overlap: ``by``, start, units, and the two rows as structs.
+
+    Both sides have ``start`` and ``units``; intervals of one side don't overlap each other. Sorting
+    the starts of both sides together finds the overlaps without comparing every pair.
+    """
+    l, r = (F.struct(*(c for c in side.columns if c not in by)) for side in (left, right))
+    starts = left.select(*by, "start", l.alias("l")).unionByName(right.select(*by, "start", r.alias("r")), allowMissingColumns=True)
+    order = Window.partitionBy(*by).orderBy("start")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    open_ = starts.select(*by, "start", F.lead("start").over(order).alias("next"), *(F.last(c, ignorenulls=True).over(upto).alias(c) for c in "lr"))
+    open_ = open_.where("l is not null and r is not null")
+    end = F.least("next", F.col("l.start") + F.col("l.units"), F.col("r.start") + F.col("r.units"))
+    return open_.withColumn("units", end - F.col("start")).where("units > 0").drop("next")
+
+
 def match_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Every return row with OrderNumber, OrderLineItem, CustomerKey and OrderDate of its matched
-    line (NULL when none) and days_to_return."""
+    """Returned units by return row and sales line.
+
+    Each row has the columns of its return, OrderNumber, OrderLineItem, CustomerKey and OrderDate of a
+    line that it undoes, ``returned_units``, the units it takes back from that line, and days_to_return. Units
+    without a line to undo form a row of their own with NULL line columns, and so does a return
+    without a product, territory, date or positive quantity.
+    """
     keys = list(MATCH_KEYS)
-    lines = sales.where(
-        F.col("ProductKey").isNotNull() & F.col("TerritoryKey").isNotNull()
-        & F.col("OrderDate").isNotNull() & F.col("OrderNumber").isNotNull()
-    )
-    sale_days = lines.select(*keys, F.col("OrderDate").alias("day")).distinct()
-    return_days = (
-        returns.where(F.col("ProductKey").isNotNull() & F.col("TerritoryKey").isNotNull() & F.col("ReturnDate").isNotNull())
-        .select(*keys, F.col("ReturnDate").alias("day"))
-        .distinct()
-    )
-    # For each return day, the last day on or before it with a sale of the same product and territory.
-    events = sale_days.withColumn("side", F.lit(0)).unionByName(return_days.withColumn("side", F.lit(1)))
-    upto = Window.partitionBy(*keys).orderBy("day", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sale_day = F.last(F.when(F.col("side") == 0, F.col("day")), ignorenulls=True).over(upto)
-    matched_days = (
-        events.withColumn("sale_day", sale_day)
-        .where((F.col("side") == 1) & F.col("sale_day").isNotNull())
-        .select(*keys, F.col("day").alias("ReturnDate"), "sale_day")
-    )
-    # The representative line of each matched sale day; only lines of those days are compared.
-    wanted = matched_days.select(*keys, F.col("sale_day").alias("day")).distinct()
-    day_lines = (
-        lines.withColumnRenamed("OrderDate", "day")
-        .join(wanted, [*keys, "day"], "left_semi")
-        .groupBy(*keys, "day")
-        .agg(F.max(F.struct(*LINE_FIELDS[:-1], F.col("day").alias("OrderDate"))).alias("line"))
-        .withColumnRenamed("day", "sale_day")
-    )
-    joined = returns.join(matched_days, [*keys, "ReturnDate"], "left").join(day_lines, [*keys, "sale_day"], "left")
-    return joined.select(
-        *returns.columns,
-        *[F.col(f"line.{f}").alias(f) for f in LINE_FIELDS],
-        F.datediff(F.col("ReturnDate"), F.col("line.OrderDate")).alias("days_to_return"),
+    lines = sales.where("ProductKey is not null and TerritoryKey is not null and OrderDate is not null and OrderNumber is not null and OrderQuantity > 0")
+    usable = F.expr("coalesce(ProductKey is not null and TerritoryKey is not null and ReturnDate is not null and ReturnQuantity > 0, false)")
+
+    nothing = F.lit(0).cast("long")
+    sold = lines.groupBy(*keys, F.col("OrderDate").alias("day")).agg(F.sum("OrderQuantity").alias("sold"), nothing.alias("returned"))
+    returned = returns.where(usable).groupBy(*keys, F.col("ReturnDate").alias("day")).agg(nothing.alias("sold"), F.sum("ReturnQuantity").alias("returned"))
+    days = sold.unionByName(returned).groupBy(*keys, "day").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
+    days = days.groupBy(*keys).agg(F.collect_list(F.struct("day", "sold", "returned")).alias("days"), F.sum("returned").alias("returned"))
+    shares = days.where("returned > 0").select(*keys, F.explode(F.udf(_taken_back, SHARES)("days")).alias("share")).select(*keys, "share.*")
+
+    # Units of each sale day: which line sold them, and which return day took them back.
+    taken = shares.where("sale_day is not null").withColumnRenamed("sale_start", "start")
+    of_day = [*keys, "sale_day"]
+    lines = lines.select(*keys, F.col("OrderDate").alias("sale_day"), *LINE_FIELDS, F.col("OrderQuantity").cast("long").alias("units"))
+    lines = lines.join(taken.select(*of_day).distinct(), of_day, "left_semi")
+    latest = [F.desc(c) for c in ("OrderNumber", "OrderLineItem", "CustomerKey", "units")]
+    undone = _overlaps(_laid_out(lines, of_day, "units", *latest), taken, of_day).select(
+        *keys, F.col("r.return_day").alias("ReturnDate"), (F.col("start") - F.col("r.start") + F.col("r.return_start")).alias("start"), "units", *(f"l.{c}" for c in LINE_FIELDS)
     )
+    unsold = shares.where("sale_day is null").select(*keys, F.col("return_day").alias("ReturnDate"), F.col("return_start").alias("start"), "units")
+
+    # Units of each return day: which row returned them, and which line they undo.
+    of_day = [*keys, "ReturnDate"]
+    rows = _laid_out(returns.where(usable).withColumn("units", F.col("ReturnQuantity").cast("long")), of_day, "units", "ReturnQuantity")
+    matched = _overlaps(rows, undone.unionByName(unsold, allowMissingColumns=True), of_day)
+    matched = matched.select(*(c if c in of_day else f"l.{c}" for c in returns.columns), *(f"r.{c}" for c in LINE_FIELDS), F.col("units").alias("returned_units"))
+    rest = returns.where(~usable).withColumn("returned_units", F.col("ReturnQuantity").cast("long"))
+    return matched.unionByName(rest, allowMissingColumns=True).withColumn("days_to_return", F.datediff("ReturnDate", "OrderDate"))
 
 
 def returns_to_sales_matching(spark: SparkSession, source: str, layout: str = "parquet") -> DataFrame:
-    """Each return row of return_lines with the sales line it is attributed to."""
+    """Each return row of return_lines with the sales lines that its units are attributed to."""
     t = RetailTables(spark, source, layout)
     return match_returns(t.sales(), t.returns())
 
@@ -90,7 +137,7 @@ def net_quantity_by_customer(spark: SparkSession, source: str, layout: str = "pa
         F.sum("OrderQuantity").alias("quantitysold")
     )
     matched = match_returns(sales, t.returns()).where(F.col("CustomerKey").isNotNull())
-    returned = matched.groupBy("CustomerKey").agg(F.sum("ReturnQuantity").alias("quantityreturned"))
+    returned = matched.groupBy("CustomerKey").agg(F.sum("returned_units").alias("quantityreturned"))
     both = combine_on(["CustomerKey"], sold, returned)
     qs = F.coalesce(F.col("quantitysold"), F.lit(0)).cast("bigint")
     qr = F.coalesce(F.col("quantityreturned"), F.lit(0)).cast("bigint")
@@ -118,8 +165,8 @@ def net_revenue_by_order(spark: SparkSession, source: str, layout: str = "parque
         .join(prices, "ProductKey", "left")
         .groupBy("OrderNumber")
         .agg(
-            F.sum("ReturnQuantity").alias("quantityreturned"),
-            money_total(F.col("ReturnQuantity") * F.col("price_sum")).alias("returnedrevenue"),
+            F.sum("returned_units").alias("quantityreturned"),
+            money_total(F.col("returned_units") * F.col("price_sum")).alias("returnedrevenue"),
         )
     )
     both = combine_on(["OrderNumber"], sold, returned)
@@ -134,16 +181,29 @@ def net_revenue_by_order(spark: SparkSession, source: str, layout: str = "parque
     )
 
 
+# Sold and returned units one by one: on a pile that sales add to and returns take from, the unit taken from a
+# height is the last one put there.
 RETURNS_TO_SALES_MATCHING_SQL = f"""{with_tables('sales', 'returns')},
-r AS (SELECT *, row_number() OVER () AS rid FROM returns),
-cand AS (
-  SELECT r.rid, r.ReturnDate, r.TerritoryKey, r.ProductKey, r.ReturnQuantity,
-         s.OrderNumber, s.OrderLineItem, s.CustomerKey, s.OrderDate,
-         row_number() OVER (PARTITION BY r.rid ORDER BY s.OrderDate DESC NULLS LAST, s.OrderNumber DESC NULLS LAST,
-                                                        s.OrderLineItem DESC NULLS LAST, s.CustomerKey DESC NULLS LAST) AS rn
-  FROM r LEFT JOIN sales s
-    ON s.ProductKey = r.ProductKey AND s.TerritoryKey = r.TerritoryKey AND s.OrderDate <= r.ReturnDate
-   AND s.OrderNumber IS NOT NULL)
-SELECT ReturnDate, TerritoryKey, ProductKey, ReturnQuantity, OrderNumber, OrderLineItem, CustomerKey, OrderDate,
-       CAST(ReturnDate - OrderDate AS INTEGER) AS days_to_return
-FROM cand WHERE rn = 1"""
+s AS (SELECT *, row_number() OVER () AS id FROM sales
+      WHERE ProductKey IS NOT NULL AND TerritoryKey IS NOT NULL AND OrderDate IS NOT NULL AND OrderNumber IS NOT NULL AND OrderQuantity > 0),
+r AS (SELECT *, row_number() OVER () AS id,
+             coalesce(ProductKey IS NOT NULL AND TerritoryKey IS NOT NULL AND ReturnDate IS NOT NULL AND ReturnQuantity > 0, false) AS usable
+      FROM returns),
+units AS (
+  SELECT ProductKey, TerritoryKey, OrderDate AS day, 1 AS step, id, OrderQuantity AS quantity, OrderNumber, OrderLineItem, CustomerKey,
+         unnest(range(OrderQuantity)) AS n FROM s
+  UNION ALL
+  SELECT ProductKey, TerritoryKey, ReturnDate, -1, id, ReturnQuantity, NULL, NULL, NULL, unnest(range(ReturnQuantity)) FROM r WHERE usable),
+walk AS (
+  SELECT *, row_number() OVER w AS t, sum(step) OVER w AS total FROM units
+  WINDOW w AS (PARTITION BY ProductKey, TerritoryKey ORDER BY day, step DESC, OrderNumber NULLS FIRST, OrderLineItem NULLS FIRST,
+               CustomerKey NULLS FIRST, quantity, id, n ROWS UNBOUNDED PRECEDING)),
+pile AS (
+  SELECT *, total - least(0, min(total) OVER (PARTITION BY ProductKey, TerritoryKey ORDER BY t)) + CASE step WHEN 1 THEN 0 ELSE 1 END AS height
+  FROM walk),
+pairs AS (
+  SELECT step, id, lag(CASE step WHEN 1 THEN id END) OVER (PARTITION BY ProductKey, TerritoryKey, height ORDER BY t) AS sale FROM pile),
+counted AS (SELECT id, sale, count(*) AS units FROM pairs WHERE step = -1 GROUP BY ALL)
+SELECT r.ReturnDate, r.TerritoryKey, r.ProductKey, r.ReturnQuantity, s.OrderNumber, s.OrderLineItem, s.CustomerKey, s.OrderDate,
+       CASE WHEN r.usable THEN c.units ELSE r.ReturnQuantity END AS returned_units, CAST(r.ReturnDate - s.OrderDate AS INTEGER) AS days_to_return
+FROM r LEFT JOIN counted c ON r.usable AND c.id = r.id LEFT JOIN s ON s.id = c.sale"""

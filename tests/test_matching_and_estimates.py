@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal as D
 
 from retail_rows import line, write_retail
@@ -12,21 +13,27 @@ from strata.plans.tables import RetailTables
 
 
 def _brute_force(sales, returns):
-    out = []
-    for r in returns:
-        candidates = [
-            s for s in sales
-            if r.ProductKey is not None and r.TerritoryKey is not None and r.ReturnDate is not None
-            and s.ProductKey == r.ProductKey and s.TerritoryKey == r.TerritoryKey
-            and s.OrderDate is not None and s.OrderNumber is not None and s.OrderDate <= r.ReturnDate
-        ]
-        if candidates:
-            best = max(candidates, key=lambda s: (s.OrderDate, s.OrderNumber, s.OrderLineItem is not None,
-                                                  s.OrderLineItem or 0, s.CustomerKey is not None, s.CustomerKey or 0))
-            days = (r.ReturnDate - best.OrderDate).days
-            out.append((*r, best.OrderNumber, best.OrderLineItem, best.CustomerKey, best.OrderDate, days))
-        else:
-            out.append((*r, None, None, None, None, None))
+    """Take units back one at a time, in order of return, each from the latest line that has one left."""
+    key = lambda s: (s.OrderDate, s.OrderNumber, s.OrderLineItem or 0, s.CustomerKey or 0, s.OrderQuantity)
+    usable = lambda r: None not in (r.ProductKey, r.TerritoryKey, r.ReturnDate, r.ReturnQuantity)
+    lines = [s for s in sales if None not in (s.ProductKey, s.TerritoryKey, s.OrderDate, s.OrderNumber, s.OrderQuantity)]
+    lines.sort(key=key, reverse=True)
+    left = [s.OrderQuantity for s in lines]
+    out = [(*r, None, None, None, None, r.ReturnQuantity, None) for r in returns if not usable(r)]
+    for r in sorted(filter(usable, returns), key=lambda r: (r.ReturnDate, r.ReturnQuantity)):
+        taken = Counter()
+        for _ in range(r.ReturnQuantity):
+            found = (i for i, s in enumerate(lines) if left[i] and (s.ProductKey, s.TerritoryKey) == (r.ProductKey, r.TerritoryKey) and s.OrderDate <= r.ReturnDate)
+            i = next(found, None)
+            taken[i] += 1
+            if i is not None:
+                left[i] -= 1
+        for i, units in taken.items():
+            if i is None:
+                out.append((*r, None, None, None, None, units, None))
+            else:
+                s = lines[i]
+                out.append((*r, s.OrderNumber, s.OrderLineItem, s.CustomerKey, s.OrderDate, units, (r.ReturnDate - s.OrderDate).days))
     return sorted(out, key=repr)
 
 
@@ -42,8 +49,8 @@ def test_matching_equals_brute_force(spark, scratch):
     sales += sales[:20]
     returns = [
         ((day + dt.timedelta(days=rng.randrange(-5, 70))).isoformat() if rng.random() > 0.05 else None,
-         rng.choice([1, 2, None]), rng.choice([200, 200, 1, 2, 3, 9]), rng.choice(["1", "2", None]))
-        for _ in range(150)
+         rng.choice([1, 2, None]), rng.choice([200, 200, 1, 2, 3, 9]), rng.choice(["1", "2", "5", None]))
+        for _ in range(250)
     ]
     source = write_retail(
         spark, scratch, sales_files={"order_lines_2020": [], "order_lines_2021": sales, "order_lines_2022": []}, returns=returns
@@ -87,3 +94,15 @@ def test_net_revenue_by_order(spark, scratch):
         "SO1": (6, 2, D("30.00"), D("5.00"), D("25.00")),
         "SO2": (1, 1, D("10.00"), D("10.00"), D("0.00")),
     }
+
+
+def test_returns_beyond_a_line_go_to_the_line_before(spark, scratch):
+    sales = [line("SO1", 1, 100, "2", date="2021-03-01"), line("SO2", 1, 101, "1", date="2021-03-03"), line("SO3", 1, None, "1", date="2021-03-09")]
+    returns = [("2021-03-05", 1, 1, "2"), ("2021-03-06", 1, 1, "3"), ("2021-03-06", 1, 1, None)]
+    source = write_retail(
+        spark, scratch, sales_files={"order_lines_2020": [], "order_lines_2021": sales, "order_lines_2022": []}, returns=returns
+    )
+    got = {(r.ReturnDate.day, r.OrderNumber, r.returned_units) for r in matching.returns_to_sales_matching(spark, source).collect()}
+    assert got == {(5, "SO2", 1), (5, "SO1", 1), (6, "SO1", 1), (6, None, 2), (6, None, None)}
+    by_customer = {tuple(r) for r in matching.net_quantity_by_customer(spark, source).collect()}
+    assert by_customer == {(100, 2, 2, 0), (101, 1, 1, 0)}
