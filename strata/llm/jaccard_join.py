@@ -39,6 +39,8 @@ from strata.llm.words import mix, slices
 #: Reading one entry of an inverted list and checking what it leads to costs as much as so many subsets.
 LIST_COST = 8
 BUCKETS = 128
+#: About so many sets are held against one document in a task; more of them are dealt over several tasks.
+COMPARED_AT_ONCE = 256
 
 
 def spare(size: int, threshold: tuple[int, int]) -> int:
@@ -195,17 +197,17 @@ def _scanned(threshold: tuple[int, int]):
 
 
 def _compared(n: int, threshold: tuple[int, int]):
-    """Keep pairs that link. Rows come sorted by ``a``; the row of ``a`` itself is first."""
+    """Keep pairs that link. Rows come sorted by ``a`` and ``block``; in each block the row of ``a`` itself is first."""
     num, den = threshold
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot, own = None, []
         for batch in batches:
             found = []
-            for a, b, members in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("members").to_pylist()):
+            for a, block, b, members in zip(*(batch.column(c).to_pylist() for c in ("a", "block", "b", "members"))):
                 members = np.frombuffer(members, np.uint64)
-                if a != pivot:
-                    pivot, own = a, []
+                if (a, block) != pivot:
+                    pivot, own = (a, block), []
                 if b == a:
                     own.append(members)
                     continue
@@ -234,9 +236,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, threshold: tuple[int, int
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["doc_id", "members"])
 
     sets = staged(docs.join(wanted, "doc_id", "left_semi").mapInArrow(members, "doc_id long, members binary"), "sets")
-    sides = pairs.unionByName(pairs.select("a", F.col("a").alias("b")).distinct())
-    rows = sides.join(sets.withColumnRenamed("doc_id", "b"), "b").select("a", "b", "members")
-    rows = rows.repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b"))
+    # the copies held against one document are dealt over blocks, each with that document's set
+    blocks = F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("blocks")
+    many = staged(pairs.groupBy("a").agg(blocks).where("blocks > 1"), "many")
+    dealt = pairs.join(many, "a", "left").select("a", "b", F.coalesce(F.pmod(F.xxhash64("b"), "blocks"), F.lit(0)).alias("block"))
+    sides = dealt.unionByName(dealt.select("a", F.col("a").alias("b"), "block").distinct())
+    rows = sides.join(sets.withColumnRenamed("doc_id", "b"), "b").select("a", "block", "b", "members")
+    rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
     return rows.mapInArrow(_compared(n, threshold), "a long, b long")
 
 

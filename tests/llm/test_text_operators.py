@@ -70,7 +70,8 @@ def test_linked_sets_have_an_equal_part(threshold):
 
 
 @pytest.mark.parametrize("n, threshold", [(3, (9, 10)), (5, (4, 5))])
-def test_similar_groups_match_all_pairs(docs, n, threshold):
+def test_similar_groups_match_all_pairs(docs, n, threshold, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMPARED_AT_ONCE", 2)  # so that small groups are dealt over blocks too
     table, texts = docs
     sets = {}
     for i, text in texts.items():
