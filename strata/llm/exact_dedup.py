@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.staging import staged
+from strata.llm.staging import numbered, staged
 
 FAN_IN = 8
 
@@ -32,7 +32,8 @@ def merge_runs(digests: DataFrame, last: bool = True) -> DataFrame:
     """
     best = F.max if last else F.min
     key = ["run", "digest", "length"]
-    runs = digests.groupBy(*key).agg(best(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size"))
+    known = (F.col("doc_id").isNull() != F.lit(last)).alias("known")  # null ids lose in both orders
+    runs = digests.groupBy(*key).agg(best(F.struct(known, "doc_id", "row")).alias("stays"), F.count("*").alias("group_size"))
     left = (digests.agg(F.max("run")).first()[0] or 0) + 1
     while left > 1:
         runs = runs.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
@@ -41,17 +42,18 @@ def merge_runs(digests: DataFrame, last: bool = True) -> DataFrame:
     return runs.drop("run")
 
 
-def find_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def find_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts as empty. Of
     equal texts the row with the largest id stays (``last=False``: the smallest); null ids lose
-    against others, and of rows that repeat an id one stays. Other columns are not looked at.
+    against others, and of rows that repeat an id one stays. ``row`` names a column that numbers
+    the rows, which the result then has too. Other columns are not looked at.
     """
     plain = normalized(F.col(text))
     digests = docs.select(
         F.col(id_column).alias("doc_id"), F.unhex(F.sha2(plain, 256)).alias("digest"), F.octet_length(plain).alias("length"),
-        F.spark_partition_id().alias("run"), F.monotonically_increasing_id().alias("row"),
+        F.spark_partition_id().alias("run"), (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
     )
     digests = staged(digests, "digests")
     copied = staged(merge_runs(digests, last).where("group_size > 1"), "copies")
@@ -62,19 +64,12 @@ def find_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", t
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (F.col("stays").isNull() | (F.col("stays.row") == F.col("row"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *([F.col("row").alias(row)] if row else []),
     )
 
 
 def drop_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept.
-
-    Ids must tell rows apart, except that rows repeated whole under one id are dropped as copies too.
-    """
-    out = find_copies(docs, last, id_column, text)
-    gone = staged(out.where(~F.col("kept")).select("doc_id", F.unhex("text_sha256").alias("digest"), (F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("repeated")).distinct(), "dropped")
-    rest = docs.join(gone.where(~F.col("repeated")).select(F.col("doc_id").alias(id_column)).distinct(), id_column, "left_anti")
-    again = gone.where("repeated").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    if again.isEmpty():
-        return rest
-    key = [F.col(id_column).eqNullSafe(F.col("_id")), F.unhex(F.sha2(normalized(F.col(text)), 256)) == F.col("_digest")]
-    return rest.join(again, key, "left_anti").unionByName(rest.join(again, key, "left_semi").dropDuplicates([id_column]))
+    """``docs`` with one row of each group of equal texts, all columns kept. Ids may repeat or be null."""
+    rows = numbered(docs)
+    gone = staged(find_copies(rows, last, id_column, text, "_row").where(~F.col("kept")).select("_row"), "dropped")
+    return rows.join(gone, "_row", "left_anti").drop("_row")

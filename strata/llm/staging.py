@@ -9,6 +9,7 @@ execution can split when one key is hot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import scratch_path
 
@@ -18,3 +19,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number ``_row`` that tells its rows apart, whatever their ids.
+
+    The numbers are written with the rows, so decisions about a row can be joined back however often the table is read.
+    """
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")

@@ -116,6 +116,14 @@ def test_exact_copies(docs):
     assert kept.columns == table.columns
 
 
+@pytest.mark.parametrize("last", [True, False])
+def test_exact_copies_without_ids(spark, last):
+    rows = [(None, "a"), (None, "A"), (None, "b"), (None, "b"), (None, "c"), (4, "C"), (5, "c"), (None, "d"), (6, "e"), (6, "f")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text.lower()) for r in exact_dedup.drop_copies(table, last).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, "a"), (None, "b"), (5 if last else 4, "c"), (None, "d"), (6, "e"), (6, "f")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(20, 40)] + [(5, i) for i in range(6, 12)] + [(7, 7), (None, 3), (5, 6)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
