@@ -16,17 +16,14 @@ from strata.llm.mixing import mixed_documents
 from strata.llm.piece_codec import encode_pieces
 from strata.llm.quality import score_quality
 from strata.llm.queries import piece_model
-from strata.llm.staging import staged
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(staged(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+from strata.llm.staging import numbered, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are junk by their text and the record of where they come from."""
-    scores = score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, scores.where(~F.col("keep")))
+    rows = numbered(docs)
+    scores = score_quality(rows, spark.read.parquet(f"{folder}/labels.parquet"), row="_row")
+    return rows.join(staged(scores.where("keep").select("_row"), "good"), "_row", "left_semi").drop("_row")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +32,15 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group linked by sharing 80% of their 5-word shingles."""
-    return _without(docs, similar_groups(docs).where("component_id != doc_id"))
+    """Keep the document with the smallest id of each group linked by sharing 80% of their 5-word shingles.
+
+    Documents without an id give way to others of their group; where none has an id, one stays.
+    """
+    rows = numbered(docs)
+    groups = similar_groups(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(staged(first.select("first._row"), "first"), "_row", "left_semi").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

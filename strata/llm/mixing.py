@@ -1,6 +1,6 @@
 """Mix sources to target weights by drawing documents in a random order up to a word budget.
 
-Each document gets a key hashed from its id, so the order is random but the same in every run.
+Each document gets a key hashed from its id, or from its text if it has none, so the order is random but the same in every run.
 Within a source the keys are cut into equal ranges, small enough for one task each; the words of
 whole ranges are summed first, and a running total over the ranges gives every range its starting point.
 A running total inside each range then places every document, and the budget cuts the order at
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.staging import staged
+from strata.llm.staging import numbered, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0,
-    id_column: str = "doc_id", source: str = "source", text: str = "text",
+    id_column: str = "doc_id", source: str = "source", text: str = "text", row: str | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, source, size, source_size, target and taken.
 
@@ -50,15 +50,19 @@ def mix_sources(
     document, repeats counted: its size times the full passes over its source, plus what the last
     pass reaches. Per source, ``taken`` adds up to the target rounded to whole words. A null source is a
     source of its own. Rows that repeat an id are drawn one by one. An empty table gives an empty result.
+    ``row`` names a column that numbers the rows, which the result then has too.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    drawn = staged(docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
+    drawn = staged(docs.select(
+        F.col(id_column).alias("doc_id"), F.col(source).alias("source"), size.alias("size"),
+        F.when(F.col(id_column).isNull(), F.xxhash64(text)).alias("unnamed"), (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
+    ), "sizes")
     sources = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     sources = staged(source_targets(sources, weights, most_repeats).withColumn("ranges", F.ceil(F.col("n_docs") / RANGE_ROWS)), "targets")
 
     about = sources.withColumnRenamed("source", "_source")
     drawn = drawn.join(about, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    drawn = drawn.withColumn("key", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source")))
+    drawn = drawn.withColumn("key", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source"), F.col("unnamed")))
     drawn = drawn.withColumn("range", F.floor((F.col("key") / F.lit(2.0**64) + 0.5) * F.col("ranges")))
     ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,16 +74,17 @@ def mix_sources(
     budget = F.round("target").cast("long")
     passes = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0)).cast("long")
     last = F.greatest(F.lit(0), F.least(F.col("size"), budget - passes * F.col("source_size") - begins))
-    return placed.select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + last).alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + last).alias("taken"), *([F.col("row").alias(row)] if row else []))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0) -> DataFrame:
-    """``docs`` as mixed: each document as many times as the mix takes it, rounded to whole texts.
+    """``docs`` as mixed: each row as many times as the mix takes it, rounded to whole texts.
 
     Only the one document of a source where its budget ends is rounded. Empty texts, which weigh nothing, stay
-    once. ``doc_id`` must tell the rows apart; rows that repeat one are mixed as one document.
+    once. Ids may repeat or be null.
     """
-    taken = mix_sources(docs, weights, most_repeats, seed).groupBy("doc_id").agg(F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int").alias("_times"))
-    times = staged(taken.where("_times > 0").withColumnRenamed("doc_id", "_id"), "times")
-    out = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]))
+    rows = numbered(docs)
+    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    taken = mix_sources(rows, weights, most_repeats, seed, row="_row").select("_row", times.alias("_times"))
+    out = rows.join(staged(taken.where("_times > 0"), "times"), "_row")
     return out.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)

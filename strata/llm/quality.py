@@ -91,15 +91,17 @@ def _logit(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", fit_rows: int = FIT_ROWS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", fit_rows: int = FIT_ROWS, row: str | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, host, path, evidence, host_rate, path_rate, probability, keep.
 
     ``host`` and ``path`` name the columns that say where a document comes from; nulls form a site of
     their own. ``evidence`` is the log odds that the text adds to those of its site. A document doesn't count
     toward the record of its own site. A text without words is never kept. Without labels every text has evidence 0.
+    ``row`` names a column that numbers the rows, which the result then has too.
     """
-    docs = docs.select(F.col("doc_id"), F.col("text"), F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"))
-    weights = fit_quality(docs.select("doc_id", "text"), labels, fit_rows)
+    number = [row] if row else []
+    docs = docs.select(*number, F.col("doc_id"), F.col("text"), F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"))
+    weights, kept = fit_quality(docs.select("doc_id", "text"), labels, fit_rows), [*number, "doc_id", "host", "path"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,9 +109,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
                 shapes = word_shapes(part.column("text"))
                 empty = ~shapes[:, :BUCKETS].any(axis=1)
                 odds = pa.array(shapes @ weights, mask=empty)
-                yield pa.RecordBatch.from_arrays([*part.select(["doc_id", "host", "path"]).columns, odds], ["doc_id", "host", "path", "odds"])
+                yield pa.RecordBatch.from_arrays([*part.select(kept).columns, odds], [*kept, "odds"])
 
-    schema = docs.select("doc_id", "host", "path").withColumn("odds", F.lit(None).cast("double")).schema
+    schema = docs.select(*kept).withColumn("odds", F.lit(None).cast("double")).schema
     found = staged(docs.mapInArrow(weigh, schema), "evidence")
     good = 1 / (1 + F.exp(-F.col("odds")))
     paths = staged(found.where("odds is not null").groupBy("host", "path").agg(F.sum(good).alias("good"), F.count("*").alias("n")), "paths")
@@ -128,4 +130,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     path_rate = (F.col("good") - F.col("self") + path_strength * F.col("host_rate")) / (F.col("n") - 1 + path_strength)
     found = found.withColumn("host_rate", host_rate).withColumn("path_rate", path_rate).withColumn("evidence", F.col("odds") - _logit(base))
     found = found.withColumn("probability", F.coalesce(1 / (1 + F.exp(-F.col("evidence") - _logit(F.col("path_rate")))), F.lit(0.0)))
-    return found.select("doc_id", "host", "path", "evidence", "host_rate", "path_rate", "probability", (F.col("probability") >= 0.5).alias("keep"))
+    return found.select("doc_id", "host", "path", "evidence", "host_rate", "path_rate", "probability", (F.col("probability") >= 0.5).alias("keep"), *number)
