@@ -8,7 +8,7 @@ beam, and their best finds are merged. All searches of a block advance together
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,19 @@ QUERY_BLOCK = 512
 STEP = 4
 
 
-def beam_search(vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def inner_product(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return np.einsum("qnd,qd->qn", points, queries)
+
+
+def closeness(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Minus the squared distance, taken from differences so that it stays exact among vectors that are nearly equal."""
+    apart = points - queries[:, None]
+    return -np.einsum("qnd,qnd->qn", apart, apart)
+
+
+def beam_search(
+    vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int, similarity: Callable[[np.ndarray, np.ndarray], np.ndarray] = inner_product,
+) -> tuple[np.ndarray, np.ndarray]:
     """Places and similarities of the best ``beam`` vectors found for each query, best first; -1 where there are fewer.
 
     ``edges`` has the out-neighbours of each vector, -1 for none. Search stops when all in the beam have been expanded.
@@ -36,7 +48,7 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray, que
     seen[:, -1] = True  # the place of -1
     found = np.tile(entries, (count, 1))
     seen[:, entries] = True
-    near = queries @ vectors[entries].T
+    near = similarity(vectors[found], queries)
     done = np.zeros(found.shape, bool)
     while True:
         order = np.argsort(-near, axis=1, kind="stable")[:, :beam]
@@ -52,7 +64,7 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray, que
         new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
         new[seen[rows, new]] = -1
         seen[rows, new] = True
-        close = np.where(new < 0, -np.inf, np.einsum("qnd,qd->qn", vectors[new], queries))
+        close = np.where(new < 0, -np.inf, similarity(vectors[new], queries))
         found, near = np.concatenate((found, new), axis=1), np.concatenate((near, close), axis=1)
         done = np.concatenate((done, new < 0), axis=1)
 
@@ -60,17 +72,17 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, entries: np.ndarray, que
 def prune(vectors: np.ndarray, own: np.ndarray, candidates: np.ndarray, relax: float, degree: int) -> np.ndarray:
     """Diverse neighbours for the vectors at ``own``: nearest first, dropping what a chosen one covers.
 
-    A candidate is covered when ``relax`` times its distance from a chosen neighbour is at most its distance from the vector itself. Vectors have length 1.
+    A candidate is covered when ``relax`` times its distance from a chosen neighbour is at most its distance from the vector itself.
     """
     candidates = np.sort(candidates, axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
     candidates[candidates == own[:, None]] = -1
-    points = vectors[candidates]
-    apart = np.where(candidates < 0, np.inf, 2 - 2 * np.einsum("qnd,qd->qn", points, vectors[own]))
+    points = vectors[candidates] - vectors[own][:, None]  # seen from the vector itself, so rounding is small against its distances
+    apart = np.where(candidates < 0, np.inf, np.einsum("qnd,qnd->qn", points, points))
     order = np.argsort(apart, axis=1, kind="stable")
     rows = np.arange(len(own))
     candidates, apart, points = candidates[rows[:, None], order], apart[rows[:, None], order], points[rows[:, None], order]
-    between = 2 - 2 * points @ points.transpose(0, 2, 1)
+    between = apart[:, :, None] + apart[:, None] - 2 * points @ points.transpose(0, 2, 1)
     alive, chosen = ~np.isinf(apart), np.full((len(own), degree), -1)
     for place in range(degree):
         best = np.argmax(alive, axis=1)
@@ -90,7 +102,7 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, rel
     edges[edges == np.arange(size)[:, None]] = -1
     for pull in (1.0, relax):
         for own in np.array_split(random.permutation(size), -(-size // block)):
-            met, _ = beam_search(vectors, edges, entry_points(vectors), vectors[own], beam)
+            met, _ = beam_search(vectors, edges, entry_points(vectors), vectors[own], beam, closeness)
             edges[own] = prune(vectors, own, np.concatenate((met, edges[own]), axis=1), pull, degree)
             # neighbours point back, and those with too many edges are pruned again
             source, target = np.repeat(own, degree), edges[own].ravel()
@@ -116,7 +128,7 @@ def _unit(stored: pd.Series, longest: float) -> np.ndarray:
     """Vectors with one more component that makes all equally long, so the largest inner product is the nearest."""
     vectors = np.stack([np.frombuffer(x, np.float64) for x in stored]) / longest
     rest = np.sqrt(np.maximum(0, 1 - np.sum(vectors**2, axis=1, keepdims=True)))
-    return np.concatenate((vectors, rest), axis=1).astype(np.float32)
+    return np.concatenate((vectors, rest), axis=1)
 
 
 def nearest_neighbours(
@@ -165,7 +177,7 @@ def nearest_neighbours(
                 unit = _unit(pd.Series([x.tobytes() for x in stored]), longest)
                 wanted = np.stack([np.asarray(q["v"], np.float64) for q in graph.asked])
                 lengths = np.linalg.norm(wanted, axis=1, keepdims=True)
-                turned = np.concatenate((wanted / lengths, np.zeros((len(wanted), 1))), axis=1).astype(np.float32)
+                turned = np.concatenate((wanted / lengths, np.zeros((len(wanted), 1))), axis=1)
                 found, _ = beam_search(unit, np.frombuffer(graph.edges, np.int32).reshape(len(stored), -1), entry_points(unit), turned, beam)
                 scores = np.where(found < 0, -np.inf, np.einsum("qnd,qd->qn", stored[found], wanted))
                 best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]

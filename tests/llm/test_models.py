@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from conftest import data_dir
 
 from strata.llm import graph_search, piece_codec, quality, toxicity, url_templates
@@ -84,3 +85,23 @@ def test_neighbours(spark):
         assert all(abs(score - scores[i]) < 1e-9 for _, i, score in answers)
         hits += len({i for _, i, _ in answers} & set(best))
     assert hits / (20 * len(found)) >= 0.9
+
+
+@pytest.mark.parametrize("case", ["one very long vector", "near copies"])
+def test_neighbours_at_small_distances(spark, case):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(2000, 16))
+    if case == "near copies":
+        vectors = vectors[0] / np.linalg.norm(vectors[0]) + 0.0001 * vectors
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if case == "one very long vector":
+        vectors[7] *= 10_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in graph_search.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    best = {}
+    for i in range(0, 2000, 20):
+        order = np.argsort(-(vectors @ vectors[i]), kind="stable")
+        best[i] = set(order[order != i][:20].tolist())
+    assert np.mean([len(found[i] & best[i]) / 20 for i in best]) >= 0.9
