@@ -41,6 +41,8 @@ LIST_COST = 8
 BUCKETS = 128
 #: About so many sets are held against one document in a task; more of them are dealt over several tasks.
 COMPARED_AT_ONCE = 256
+#: Inverted lists longer than this are cut into blocks of about so many documents, and each pair of blocks is scanned by itself.
+SCANNED_AT_ONCE = 8_192
 
 
 def spare(size: int, threshold: tuple[int, int]) -> int:
@@ -156,21 +158,35 @@ def _possible(threshold: tuple[int, int]):
     return keep
 
 
+def in_blocks(lists: DataFrame) -> DataFrame:
+    """Deal the rows of inverted lists (part, node, blocks) over pairs of blocks, ``left`` and ``right``.
+
+    Any two documents of a list meet in one pair of blocks: where both are the same block, or where one
+    has ``in_left`` and the other doesn't.
+    """
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    rows = lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other"))
+    return rows.withColumn("in_left", F.col("own") == F.col("left")).drop("own", "other", "blocks")
+
+
 def _scanned(threshold: tuple[int, int]):
     """Scan inverted lists for pairs of different groups that can link.
 
-    Rows come sorted by part and size. Each document is held against those after it whose size is
+    Rows come sorted by part, pair of blocks and size. Each document is held against those after it whose size is
     in reach, a block at a time, so only the pairs that remain ever become rows.
     """
     num, den = threshold
 
     def scan(rows: pa.Table) -> pa.RecordBatch:
         nodes, sizes, groups = (rows.column(c).to_numpy() for c in ("node", "size", "component"))
-        spreads = _spreads(rows.column("spread"))
+        spreads, in_left = _spreads(rows.column("spread")), rows.column("in_left").to_numpy()
+        across = rows.column("left")[0] != rows.column("right")[0]
         reach = np.searchsorted(sizes, sizes * den // num, "right")
         found = []
         for at, end in enumerate(reach.tolist()):
-            others = at + 1 + np.flatnonzero(groups[at + 1 : end] != groups[at])
+            apart = groups[at + 1 : end] != groups[at]
+            others = at + 1 + np.flatnonzero(apart & (in_left[at + 1 : end] != in_left[at]) if across else apart)
             for low in range(0, len(others), 1 << 16):
                 part = others[low : low + (1 << 16)]
                 apart = np.abs(spreads[part] - spreads[at]).sum(axis=1, dtype=np.int64)
@@ -180,16 +196,18 @@ def _scanned(threshold: tuple[int, int]):
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # of the list that the last batch ended in
+        held: list[pa.RecordBatch] = []  # of the pair of blocks that the last batch ended in
+        last = None
         for batch in batches:
-            keys = batch.column("part").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), batch.num_rows]
+            keys = np.stack([batch.column(c).to_numpy() for c in ("part", "left", "right")], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
             for low, high in zip(cuts, cuts[1:]):
-                if held and high > low and held[0].column("part")[0].as_py() != keys[low]:
+                if held and high > low and last != keys[low].tolist():
                     yield scan(pa.Table.from_batches(held))
                     held = []
                 if high > low:
                     held.append(batch.slice(low, high - low))
+                    last = keys[low].tolist()
         if held:
             yield scan(pa.Table.from_batches(held))
 
@@ -282,9 +300,11 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (4,
 
     # lists whose documents are still in different groups
     grouped = staged(lists.select("part", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
-    spans = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("part")
-    apart = grouped.join(spans, "part", "left_semi").join(about, "node").select("part", "node", "size", "component", "spread")
-    apart = apart.repartition("part").sortWithinPartitions("part", "size").mapInArrow(_scanned(threshold), "a long, b long")
+    spans = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / SCANNED_AT_ONCE).alias("blocks"))
+    apart = grouped.join(spans.where("low != high").select("part", "blocks"), "part").join(about, "node")
+    apart = in_blocks(apart.select("part", "node", "size", "component", "spread", "blocks"))
+    pair = ["part", "left", "right"]
+    apart = apart.repartition(*pair).sortWithinPartitions(*pair, "size").mapInArrow(_scanned(threshold), "a long, b long")
     more = staged(_linked(apart, docs, n, threshold), "linked")
     if not more.isEmpty():
         groups = staged(connected_components(links.unionByName(more)), "groups")

@@ -72,6 +72,7 @@ def test_linked_sets_have_an_equal_part(threshold):
 @pytest.mark.parametrize("n, threshold", [(3, (9, 10)), (5, (4, 5))])
 def test_similar_groups_match_all_pairs(docs, n, threshold, monkeypatch):
     monkeypatch.setattr(jaccard_join, "COMPARED_AT_ONCE", 2)  # so that small groups are dealt over blocks too
+    monkeypatch.setattr(jaccard_join, "SCANNED_AT_ONCE", 3)
     table, texts = docs
     sets = {}
     for i, text in texts.items():
@@ -88,6 +89,16 @@ def test_similar_groups_match_all_pairs(docs, n, threshold, monkeypatch):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_no_task_scans_a_whole_long_list(spark):
+    lists = spark.range(60).selectExpr("7L part", "id node", "6L blocks")
+    tasks = defaultdict(list)
+    for r in jaccard_join.in_blocks(lists).collect():
+        tasks[r.left, r.right].append((r.node, r.in_left))
+    assert max(map(len, tasks.values())) < 40
+    met = [tuple(sorted((a, b))) for (left, right), rows in tasks.items() for a, x in rows for b, y in rows if a < b and (left == right or x != y)]
+    assert len(met) == len(set(met)) == 60 * 59 // 2
+
+
 def test_repeats_go_from_all_but_the_first_document(docs):
     table, texts = docs
     words = {i: WORD.findall(t or "") for i, t in sorted(texts.items())}
