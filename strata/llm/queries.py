@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import collocations, exact_dedup, exact_search, graph_search, hard_negatives, jaccard_join, mixing, piece_codec, quality, substring_dedup, toxicity, url_templates
+from strata.llm import collocations, exact_dedup, exact_search, graph_search, jaccard_join, mixing, piece_codec, quality, substring_dedup, toxicity, url_templates
 
 #: Which sites are wanted: the longest rule that fits a page decides.
 SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -81,13 +81,6 @@ def phrases(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(_table(spark, folder, "documents"))
 
 
-def negatives_near_positives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth vector and its five best positives, where a seventh of all labels is wrong on purpose."""
-    vectors = _table(spark, folder, "embeddings")
-    vectors = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
-    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
-
-
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows with the highest exact score for every fiftieth vector."""
     vectors = _table(spark, folder, "embeddings")
