@@ -2,8 +2,9 @@
 
 Texts are cut into pieces at punctuation and line breaks, and a phrase never reaches over a cut. Blocks of text are written once as
 codes into a dictionary of their own. Words that occur often enough then get numbers that hold everywhere; rarer words can't be part of a frequent
-phrase, so they only interrupt. Each block counts its phrases of numbers in a lossless counting quotient filter, cut by
-ranges of quotients; equal ranges of all blocks meet in one task, which merges them. A phrase is one entry per block however frequent
+phrase, so they only interrupt. Each block counts its pairs of numbers in a lossless counting quotient filter, cut by
+ranges of quotients; equal ranges of all blocks meet in one task, which merges them and tells each block which of its pairs are frequent.
+Only three words whose two pairs are both frequent are then counted the same way. A phrase is one entry per block however frequent
 it is, so common words don't gather anywhere.
 """
 
@@ -22,7 +23,7 @@ from strata.llm.words import slices, split_words
 
 #: Cut texts into pieces, as do the bytes 0x0A to 0x0D.
 PUNCTUATION = b".,;:!?"
-BLOCK_TEXT = 1 << 23
+BLOCK_TEXT = 1 << 22
 #: About so many words of text are counted in one range of quotients.
 RANGE_WORDS = 1 << 21
 _UNNAMED = "und"
@@ -30,7 +31,7 @@ _HALF = np.uint64(32)
 
 
 def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Dictionary of the words in ``texts`` (A-Z lower-cased), their counts, and all words in order as codes, with -1 between pieces."""
+    """Dictionary of the words in ``texts`` (A-Z lower-cased), their counts, and all words in order as codes; the code after the last word's stands between pieces."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
@@ -40,12 +41,12 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     letters = words.data[(words.data != 32) & (words.data != 9)]
     ends = np.append(0, np.cumsum(words.ends - words.starts))
     coded = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.int32)
+    codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
     passed = np.append(0, np.cumsum(cuts))
     apart = passed[words.starts[1:]] != passed[words.ends[:-1]]
     borders = words.first[1:-1]
     apart[borders[(borders > 0) & (borders < len(codes))] - 1] = True
-    return coded.dictionary, np.bincount(codes, minlength=len(coded.dictionary)), np.insert(codes, np.flatnonzero(apart) + 1, -1)
+    return coded.dictionary, np.bincount(codes, minlength=len(coded.dictionary)), np.insert(codes, np.flatnonzero(apart) + 1, len(coded.dictionary))
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -73,57 +74,84 @@ def _numbered(words: DataFrame) -> DataFrame:
     return words.withColumn("part", part).join(starts, "part").select("lang", "word", "f", (F.col("start") + place + 1).alias("id"))
 
 
+def _numbers(codes: bytes, size: int, known: pa.StructScalar) -> np.ndarray:
+    """A block's words as numbers, 0 for rare words and between pieces."""
+    ids = np.zeros(size + 1, np.uint64)
+    ids[known.values.field("code").to_numpy()] = known.values.field("id").to_numpy()
+    return ids[np.frombuffer(codes, np.min_scalar_type(size))]
+
+
 def _count_phrases(parts: int):
-    """Count each block's phrases of two and three numbered words and emit its filter by range of quotients."""
+    """Count phrases in each block and emit its filter by range of quotients: pairs of words, or triples if it is known which pairs are frequent."""
+
+    def pairs_of(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        return starts, *np.unique(ids[starts] << _HALF | ids[starts + 1], return_inverse=True, return_counts=True)
+
+    def triples_of(ids: np.ndarray, frequent: list[dict]) -> quotient_filter.Filter:
+        starts, pairs, which, counts = pairs_of(ids)
+        good = np.zeros(len(pairs), bool)
+        for (_, entries), bits in zip(quotient_filter.ranges(quotient_filter.filled(pairs, np.zeros_like(pairs), counts), parts), frequent):
+            held = np.unpackbits(np.frombuffer(bits["bits"], np.uint8), count=len(entries.counts)).astype(bool)
+            good[np.searchsorted(pairs, quotient_filter.keys(entries)[0][held])] = True
+        good = np.flatnonzero(good[which])
+        good = good[np.append(starts[good[1:]] == starts[good[:-1]] + 1, False)[: len(good)]]  # the next pair is frequent, too
+        triples, counts = np.unique(which[good].astype(np.uint64) << _HALF | ids[starts[good] + 2], return_counts=True)
+        return quotient_filter.filled(pairs[triples >> _HALF], triples & np.uint64(0xFFFFFFFF), counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, known in zip(batch.column("codes"), batch.column("known")):
-                codes = np.frombuffer(codes.as_py(), np.int32)
-                ids = np.zeros(codes.max(initial=0) + 2, np.uint64)  # 0: unknown; the last place serves the cuts
-                ids[known.values.field("code").to_numpy()] = known.values.field("id").to_numpy()
-                ids = ids[codes]
-                starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-                pairs, which, twos = np.unique(ids[starts] << _HALF | ids[starts + 1], return_inverse=True, return_counts=True)
-                thirds = np.append(ids, np.uint64(0))[starts + 2]
-                triples, threes = np.unique((which.astype(np.uint64) << _HALF | thirds)[thirds > 0], return_counts=True)
-                found = quotient_filter.filled(
-                    np.append(pairs, pairs[triples >> _HALF]), np.append(np.zeros_like(pairs), triples & np.uint64(0xFFFFFFFF)), np.append(twos, threes).astype(np.uint64),
-                )
-                rows = [(part, *quotient_filter.stored(entries)) for part, entries in quotient_filter.ranges(found, parts)]
+            for at, (block, codes, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("block", "codes", "size")))):
+                ids = _numbers(codes, size, batch.column("known")[at])
+                if "frequent" in batch.schema.names:
+                    found = triples_of(ids, batch.column("frequent")[at].as_py())
+                else:
+                    _, pairs, _, counts = pairs_of(ids)
+                    found = quotient_filter.filled(pairs, np.zeros_like(pairs), counts)
+                rows = [(part, block, *quotient_filter.stored(entries)) for part, entries in quotient_filter.ranges(found, parts)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))], ["part", "gaps", "remainders", "counts"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), *[pa.binary()] * 3))], ["part", "block", "gaps", "remainders", "counts"])
 
     return count
 
 
 def _merge_filters(least: int):
-    """Merge the filters of each range, which come one after the other, and emit the phrases found at least ``least`` times."""
+    """Merge the filters of each range, which come one after the other.
+
+    Emits the phrases found at least ``least`` times, and for each block a bit per entry that tells whether it is one of them. A range holds about
+    ``RANGE_WORDS`` entries of all blocks together.
+    """
 
-    def frequent(held: list[quotient_filter.Filter]) -> pa.RecordBatch:
-        found = quotient_filter.merged(held)
+    def merge(part: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        found, totals = quotient_filter.merged([quotient_filter.loaded(*stored) for _, *stored in held])
         found = quotient_filter.Filter(*(column[found.counts >= least] for column in found))
         pairs, thirds = quotient_filter.keys(found)
-        columns = (pairs >> _HALF, pairs & np.uint64(0xFFFFFFFF), thirds, found.counts)
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["w1", "w2", "w3", "f"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held, waiting = None, [], 0
+        phrases = [pa.array(c.astype(np.int64)) for c in (pairs >> _HALF, pairs & np.uint64(0xFFFFFFFF), thirds, found.counts)]
+        answers = [pa.array([block for block, *_ in held], pa.int64()), pa.array([part] * len(held), pa.int64()), pa.array([np.packbits(x >= least).tobytes() for x in totals], pa.binary())]
+        names, kinds = ["w1", "w2", "w3", "f", "block", "part", "bits"], [*[pa.int64()] * 6, pa.binary()]
+        for columns in ([*phrases, *(pa.nulls(len(thirds), k) for k in kinds[4:])], [*(pa.nulls(len(held), k) for k in kinds[:4]), *answers]):
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
         for batch in batches:
-            for part, *stored in zip(*(batch.column(c).to_pylist() for c in ("part", "gaps", "remainders", "counts"))):
+            for part, *entries in zip(*(batch.column(c).to_pylist() for c in ("part", "block", "gaps", "remainders", "counts"))):
                 if held and part != last:
-                    yield frequent(held)
-                    held, waiting = [], 0
+                    yield from merge(last, held)
+                    held = []
                 last = part
-                held.append(quotient_filter.loaded(*stored))
-                waiting += len(held[-1].counts)
-                if waiting > max(RANGE_WORDS, 2 * len(held[0].counts)):  # so that equal entries don't pile up
-                    held = [quotient_filter.merged(held)]
-                    waiting = len(held[0].counts)
+                held.append(tuple(entries))
         if held:
-            yield frequent(held)
+            yield from merge(last, held)
+
+    return split
+
 
-    return merge
+def _frequent(blocks: DataFrame, parts: int, least: int, label: str) -> DataFrame:
+    """Count the phrases of all blocks: rows with w1, w2, w3 and f, and rows that answer a block."""
+    filters = blocks.mapInArrow(_count_phrases(parts), "part long, block long, gaps binary, remainders binary, counts binary")
+    merged = filters.repartition("part").sortWithinPartitions("part").mapInArrow(_merge_filters(least), "w1 long, w2 long, w3 long, f long, block long, part long, bits binary")
+    return staged(merged, label)
 
 
 def _score(a: str, left: str, right: str, cut: int) -> Column:
@@ -150,11 +178,13 @@ def collocations(
 
     met = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "x")).select("block", "lang", "code", "x.*").withColumnRenamed("words", "word")
     words = staged(_numbered(met.groupBy("lang", "word").agg(F.sum("counts").alias("f")).where(F.col("f") >= least)), "words")
-    known = met.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-    filters = blocks.select("block", "codes").join(known, "block").select("codes", "known").mapInArrow(_count_phrases(parts), "part long, gaps binary, remainders binary, counts binary")
-    phrases = staged(filters.repartition("part").sortWithinPartitions("part").mapInArrow(_merge_filters(least), "w1 long, w2 long, w3 long, f long"), "phrases")
+    known = staged(met.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known")), "known")
+    coded = blocks.select("block", "codes", F.size("words").alias("size")).join(known, "block")
+    pairs = _frequent(coded, parts, least, "pairs")
+    answers = pairs.where("bits is not null").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "bits"))).alias("frequent"))
+    triples = _frequent(coded.join(answers, "block"), parts, least, "triples").where("f is not null").select("w1", "w2", "w3", "f")
+    pairs = pairs.where("f is not null").select("w1", "w2", "f")
 
-    pairs, triples = phrases.where("w3 = 0").drop("w3"), phrases.where("w3 > 0")
     inside = triples.select("f", F.explode(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2")))).alias("x")).groupBy("x.w1", "x.w2").agg(F.max("f").alias("longer"))
     kept = pairs.join(inside, ["w1", "w2"], "left").where(F.col("longer").isNull() | (F.col("longer") * covered[1] < F.col("f") * covered[0]))
     count = lambda name: words.select(F.col("id").alias(name), F.col("f").alias(f"f_{name}"))

@@ -35,19 +35,23 @@ class Filter(NamedTuple):
     counts: np.ndarray
 
 
-def merged(filters: list[Filter]) -> Filter:
-    """One filter with the counts of all."""
+def merged(filters: list[Filter]) -> tuple[Filter, list[np.ndarray]]:
+    """One filter with the counts of all, and for each of ``filters`` these counts of its own entries."""
     quotients, remainders, counts = (np.concatenate(column) for column in zip(*filters))
     order = np.lexsort((remainders, quotients))
     quotients, remainders, counts = quotients[order], remainders[order], counts[order]
-    starts = np.flatnonzero(np.append(True, (quotients[1:] != quotients[:-1]) | (remainders[1:] != remainders[:-1]))) if len(order) else order
-    return Filter(quotients[starts], remainders[starts], np.add.reduceat(counts, starts) if len(starts) else counts)
+    new = np.append(True, (quotients[1:] != quotients[:-1]) | (remainders[1:] != remainders[:-1]))[: len(order)]
+    starts = np.flatnonzero(new)
+    totals = np.add.reduceat(counts, starts) if len(starts) else counts
+    each = np.empty_like(totals, shape=len(order))
+    each[order] = totals[np.cumsum(new) - 1]
+    return Filter(quotients[starts], remainders[starts], totals), np.split(each, np.cumsum([len(x.counts) for x in filters])[:-1])
 
 
 def filled(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> Filter:
     """A filter of keys: the first two ids packed into 64 bits, and the third (0 for none)."""
     remainders = mix(pairs + mix(thirds))
-    return merged([Filter(thirds ^ (mix(remainders) >> _HALF), remainders, counts)])
+    return merged([Filter(thirds ^ (mix(remainders) >> _HALF), remainders, counts)])[0]
 
 
 def keys(entries: Filter) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,7 @@ def test_filters_lose_nothing():
     counts = draw.integers(1, 2**40, 3000).astype(np.uint64)
     whole = quotient_filter.filled(pairs, thirds, counts)
     parts = [quotient_filter.loaded(*quotient_filter.stored(x)) for _, x in quotient_filter.ranges(whole, 7)]
-    both = quotient_filter.merged([*parts, whole])
+    both, counts_of = quotient_filter.merged([*parts, whole])
+    assert (np.concatenate(counts_of[:-1]) == 2 * whole.counts).all() and (counts_of[-1] == 2 * whole.counts).all()
     found = dict(zip(zip(*(x.tolist() for x in quotient_filter.keys(both))), both.counts.tolist()))
     assert found == {(p, t): 2 * c for p, t, c in zip(pairs.tolist(), thirds.tolist(), counts.tolist())}
