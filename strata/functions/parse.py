@@ -5,9 +5,9 @@ session's ANSI setting, so a bad value becomes NULL instead of failing the job:
 
 * integers: spaces around allowed, an optional sign, digits, and an optional ``.`` with
   digits; the fraction is dropped toward zero (``"12.7"`` gives 12, ``"-12.7"`` gives -12,
-  ``".5"`` gives 0); anything else, or a value out of range, is NULL;
-* money: plain decimal text with spaces around allowed, rounded half up to two places;
-  ``$``, thousands separators, letters or values of 10^8 and above are NULL;
+  ``".5"`` has no digits before the point and is NULL); anything else, or a value out of range, is NULL;
+* money: decimal text, with or without an exponent and with spaces around allowed, rounded half up to two
+  places (``"1e2"`` gives 100.00); ``$``, thousands separators, other letters or values of 10^8 and above are NULL;
 * dates: exactly ``yyyy-MM-dd`` naming a real day; any other shape is NULL. Typed dates pass
   through and timestamps lose their time of day; ``day`` specs also accept date text followed
   by a time of day, for datetime columns exported from a database.
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 # Shapes accepted by the parsers.
 INTEGER_TEXT = r"^ *[+-]?\d+(\.\d*)? *\z"
 INTEGER_PARTS = r"^ *([+-]?)(\d*)(\.\d*)? *\z"
-MONEY_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
+MONEY_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 DATE_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 

@@ -1,6 +1,6 @@
 """Session-level helpers: shared scratch locations and materializing small results.
 
-Intermediate results that several writes reuse are cut from their lineage by checkpointing into
+Intermediate results that several steps reuse are cut from their lineage by writing them into
 the folder the cluster names in ``spark.checkpoint.dir``: shared storage that survives the loss
 of an executor. The folder is read from the session, never invented here.
 """
@@ -36,12 +36,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a frame that later actions read without recomputing it.
+    """Compute ``df`` once, as a table in scratch storage, and return a frame that reads it back.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder, else the cache.
+    Later steps read only the columns they need, and a lost executor costs no recomputation.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

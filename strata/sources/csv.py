@@ -4,7 +4,8 @@
   quotes, backslash as the escape character, NULL as an empty unquoted field and no trimming.
   Spark's CSV writer quotes NULL as ``""`` when every value is quoted, which would make NULL and
   the empty string indistinguishable, so lines are rendered with built-in expressions and written
-  with the text writer. Each part file starts with the header, so a folder reads back like one file.
+  with the text writer. Each part file starts with the header, so a folder reads back like one file. Files are
+  cut after ``FILE_ROWS`` records: a record may span lines, so a reader can't split a file itself.
 * Silver CSV (``write_header_csv``): Spark's header CSV with default quoting, spaces kept.
 * Reading (``read_header_csv``): every value as text, with Spark's defaults for short and long
   records. ``exact_nulls`` keeps ``""`` as the empty string and only an empty unquoted field NULL,
@@ -23,6 +24,9 @@ from strata.sources.sinks import check_targets, write_mode
 # Text no landed value contains, so that only an empty unquoted field reads back as NULL.
 NULL_SENTINEL = "\u0000"
 
+# Records per landed file: a table read over one connection is still read back by many tasks.
+FILE_ROWS = 500_000
+
 # Bits of monotonically_increasing_id() that count records within a partition.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
@@ -36,20 +40,20 @@ def _quote_name(name: str) -> str:
     return '"' + name.replace("\\", "\\\\").replace('"', '\\"') + '"'
 
 
-def landing_lines(df: DataFrame) -> DataFrame:
-    """One text column holding each row rendered as a landing CSV record."""
+def landing_lines(df: DataFrame, file_rows: int) -> DataFrame:
+    """One text column holding each row as a landing CSV record, after a header every ``file_rows`` rows."""
     fields = [
         F.when(F.col(f"`{c}`").isNull(), F.lit("")).otherwise(_quoted(F.col(f"`{c}`").cast("string")))
         for c in df.columns
     ]
     header = ",".join(_quote_name(c) for c in df.columns)
     line = F.concat_ws(",", *fields)
-    first_in_partition = (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK))) == 0
-    value = F.when(first_in_partition, F.concat(F.lit(header + "\n"), line)).otherwise(line)
+    first_in_file = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK)) % file_rows == 0
+    value = F.when(first_in_file, F.concat(F.lit(header + "\n"), line)).otherwise(line)
     return df.select(value.alias("value"))
 
 
-def write_landing_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
+def write_landing_csv(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = FILE_ROWS) -> int:
     """Write ``df`` as a landing CSV folder and return the number of rows written.
 
     The count comes from an observation on the write itself, so the data is read once.
@@ -58,9 +62,8 @@ def write_landing_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     mode = write_mode(mode)
     check_targets(spark, [path], mode)
     obs = Observation(f"landed-{uuid.uuid4().hex}")
-    lines = landing_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    # One file per partition: only the first line of a partition carries the header.
-    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+    lines = landing_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")), file_rows)
+    lines.write.mode(mode).option("maxRecordsPerFile", file_rows).text(path)
     rows = int(obs.get["rows"])
     if rows == 0:
         # An empty table still lands its header so that the folder keeps its column names.

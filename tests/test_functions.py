@@ -36,7 +36,8 @@ INTEGER_CASES = [
 MONEY_CASES = [
     ("1.005", Decimal("1.01")), ("-1.005", Decimal("-1.01")), ("13.0863", Decimal("13.09")),
     (" 4.2 ", Decimal("4.20")), ("5", Decimal("5.00")), ("99999999.994", Decimal("99999999.99")),
-    ("99999999.995", None), ("x", None), ("$1,234.50", None), ("1e2", None), ("", None), (None, None),
+    ("99999999.995", None), ("x", None), ("$1,234.50", None), ("1e2", Decimal("100.00")), (" -1.55E-1 ", Decimal("-0.16")), ("12e7", None), ("1e", None), ("e2", None), ("1 e2", None),
+    ("", None), (None, None),
 ]
 
 DATE_CASES = [

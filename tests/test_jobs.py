@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, normalize
 from retail_rows import write_retail
 from strata.functions.names import ColumnNameCollision
-from strata.plans import jobs, measures, silver_views
+from strata.plans import audit, jobs, measures, silver_views
 from strata.plans.silver import SILVER_TABLES
 from strata.plans.tables import RetailTables
 from strata.sources.csv import read_landing_csv, write_landing_csv
@@ -163,3 +163,35 @@ def test_silver_from_landing_equals_silver_from_raw(spark, scratch):
         a, b = getattr(landed, accessor)(), getattr(raw, accessor)()
         assert a.dtypes == b.dtypes, accessor
         assert normalize(a.collect()) == normalize(b.collect()), accessor
+
+
+def test_audit_counts_every_difference(spark, scratch):
+    source, lake, database = write_retail(spark, f"{scratch}/raw"), f"{scratch}/lake", f"src_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    for table in SOURCE_TABLES:
+        spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{source}/{table}.parquet'")
+    jobs.refresh_warehouse(spark, database, lake)
+    found = audit.audit_lake(spark, database, lake).collect()
+    assert len(found) == 35 and all(r.missing_rows == r.unexpected_rows == 0 and r.expected_rows == r.actual_rows for r in found)
+
+    # one gold row changed, one silver row dropped and one repeated, and a gold table gone
+    sales = spark.read.parquet(f"{lake}/silver/Sales_Data").collect()
+    schema = spark.read.parquet(f"{lake}/silver/Sales_Data").schema
+    write_table(spark.createDataFrame([*sales[1:], sales[1]], schema), f"{lake}/silver/Sales_Data", mode="overwrite")
+    products = spark.read.parquet(f"{lake}/gold/Product_Lookup")
+    changed = [(*r[:3], "other" if i == 0 else r[3], *r[4:]) for i, r in enumerate(products.collect())]
+    write_table(spark.createDataFrame(changed, products.schema), f"{lake}/gold/Product_Lookup", mode="overwrite")
+    os.rename(f"{lake}/gold/Total_Revenue", f"{lake}/elsewhere")
+    found = {(r.layer, r.table_name): tuple(r)[2:] for r in audit.audit_lake(spark, database, lake).collect()}
+    assert found["silver", "Sales_Data"] == (6, 6, 1, 1)
+    assert found["gold", "Product_Lookup"] == (3, 3, 1, 1)
+    assert found["gold", "Total_Revenue"] == (1, 0, 1, 0)
+    assert found["landed", f"{database}_return_lines.csv"] == (3, 3, 0, 0)
+
+
+def test_landed_table_is_cut_into_files(spark, scratch):
+    df = spark.range(0, 1000, 1, 1).select("id", F.lit("two\nlines").alias("text"))
+    assert write_landing_csv(df, f"{scratch}/t.csv", file_rows=300) == 1000
+    back = read_landing_csv(spark, f"{scratch}/t.csv")
+    assert len(glob.glob(f"{scratch}/t.csv/part-*")) == 4
+    assert sorted(int(r.id) for r in back.collect()) == list(range(1000)) and back.where("text != 'two\nlines'").isEmpty()

@@ -17,6 +17,9 @@ MODULES = (
     "strata.plans.reports",
     "strata.plans.quality",
     "strata.plans.matching",
+    "strata.plans.baskets",
+    "strata.plans.customer_value",
+    "strata.plans.trends",
 )
 
 
@@ -24,7 +27,7 @@ def _pairs():
     for name in MODULES:
         module = importlib.import_module(name)
         for attr in sorted(dir(module)):
-            if attr.endswith("_SQL") and not attr.startswith("_"):
+            if attr.endswith("_SQL") and getattr(getattr(module, attr[: -len("_SQL")].lower(), None), "__module__", None) == name:
                 query = attr[: -len("_SQL")].lower()
                 yield pytest.param(module, query, id=query)
 
