@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ SPACE = "▁"
 #: Longer words go through a heap, as rounds over them would take quadratic time.
 LONG_WORD = 2_000
 #: Text that is encoded at once: enough for many new words to merge together.
-TEXT_BYTES = 1 << 22
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+TEXT_BYTES = 1 << 20
+#: Memory for remembered words and their ids; beyond it a task starts afresh.
+REMEMBERED_BYTES = 1 << 26
+#: What Python needs for an entry besides its text and ids.
+_ENTRY_BYTES = 200
 _NONE = np.iinfo(np.int64).max
 
 
@@ -76,7 +79,11 @@ class PieceCodec:
         for symbol, i in self.symbols.items():
             if len(symbol) == 1:
                 self.char_symbols[ord(symbol)] = i
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
+        self.remembered = 0
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = left.astype(np.int64) * self.width + right
@@ -165,8 +172,8 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, followed by the end id; a null text counts as empty."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
+        if self.remembered > REMEMBERED_BYTES:
+            self._forget()
         cut = []
         for text in texts:
             text = (text or "").replace(" ", SPACE)
@@ -177,6 +184,7 @@ class PieceCodec:
         new = set().union(*cut).difference(self.known) if cut else ()
         if new:
             self._learn(list(new))
+            self.remembered += sum(_ENTRY_BYTES + len(word) + len(self.known[word]) for word in new)
         end, known = np.int32(self.end).tobytes(), self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)) + end, np.int32) for words in cut]
 
@@ -216,6 +224,30 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "t
     return kept.mapInArrow(encode, kept.withColumn(ids, F.lit(None).cast("array<int>")).schema)
 
 
+def round_trip_digests(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+    """``docs`` without ``text``, but with ``n_tokens`` and the SHA-256 digests ``ids_sha256`` and ``decoded_sha256``.
+
+    Each whole text is encoded with an end id and decoded again in one pass. The first digest covers the decimal ids joined by spaces, the second
+    the decoded text in UTF-8. A null text counts as empty.
+    """
+    proto, added = _model(model), ["n_tokens", "ids_sha256", "decoded_sha256"]
+    kept = docs.drop(*added)
+    names = [c for c in kept.columns if c != text]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(proto)
+        for batch in batches:
+            for part in slices(batch, text, TEXT_BYTES):
+                found = codec.encode(part.column(text).to_pylist())
+                digests = [[sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids.tolist())), codec.decode(ids))] for ids in found]
+                columns = [pa.array([len(x) for x in found], pa.int64()), *(pa.array([d[i] for d in digests], pa.string()) for i in (0, 1))]
+                yield pa.RecordBatch.from_arrays([*part.select(names).columns, *columns], [*names, *added])
+
+    digest = F.lit(None).cast("string")
+    schema = kept.select(*names).withColumns({"n_tokens": F.lit(None).cast("long"), "ids_sha256": digest, "decoded_sha256": digest}).schema
+    return kept.mapInArrow(check, schema)
+
+
 def decode_pieces(docs: DataFrame, model: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``docs`` with column ``text``: the text that the ids stand for; null where there are no ids."""
     proto = _model(model)

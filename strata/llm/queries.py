@@ -64,10 +64,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with an end id and decoded again: number of ids, and digests of the ids and the decoded text."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    out = piece_codec.encode_pieces(docs, piece_model()).drop("text")
-    out = out.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"))
-    return piece_codec.decode_pieces(out, piece_model()).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return piece_codec.round_trip_digests(_table(spark, folder, "documents").select("doc_id", "text"), piece_model())
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
