@@ -1,9 +1,9 @@
 """Judge URLs by a tree of path templates per host, on top of written rules.
 
 Rules settle the URLs they fit, and these serve as labelled examples for the rest. For each host the path
-segments form a tree. A segment that few pages of its branch share is a variable (an id, a slug) and becomes the
+segments form a tree. A segment that few pages share is a variable (an id, a slug) and becomes the
 wildcard ``*``. A branch whose labels don't differ significantly from those of the branch above is merged into the
-wildcard branch as well. What remains are templates; each gets a share of blocked pages, smoothed toward the branch above,
+wildcard branch as well. The tree grows until no branch can be split any more. What remains are templates; each gets a share of blocked pages, smoothed toward the branch above,
 the host, and all pages, and is rejected when too little of it is pure.
 """
 
@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.staging import staged
 
-DEPTH = 4
-#: A segment is a name, not a variable, from this share of its branch and this many pages on.
-NAME_SHARE = 0.02
+#: A segment is a name, not a variable, from this many pages on.
 NAME_PAGES = 5
 #: Standard errors from which on a branch counts as different from the one above.
 DIFFERENT = 2.0
@@ -59,31 +57,33 @@ def grow_templates(pages: DataFrame) -> DataFrame:
     """Templates of pages (host, segments, pages, labelled, blocked): segments, template and its ``risk``.
 
     ``pages`` has one row per host and path, so a path with very many pages weighs no more than
-    others. Level by level, each row's next segment is kept as a name or joins the wildcard branch. Paths deeper than
-    ``DEPTH`` end in ``**``.
+    others. Level by level, the next segment of each row is kept as a name or joins the wildcard branch. A branch is done when
+    its labels all agree or too few of its pages go on; one more segment in their paths is ``*`` and several are ``**``.
     """
     total = pages.agg(F.sum("blocked") / F.sum("labelled")).first()[0]
     rate = staged(_record(pages, "host").select("host", _smoothed(F.lit(0.5 if total is None else total)).alias("risk")), "hosts")
     pages = staged(pages.join(rate, "host").withColumn("template", F.lit("")), "level")
-    for depth in range(DEPTH):
+    done, depth, key = [], 0, ["host", "template"]
+    while True:
         segment = F.get("segments", F.lit(depth))
-        here = pages.withColumn("segment", segment)
-        branch = _record(here.where("segment is not null"), "host", "template", "segment")
-        above = branch.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("seen").alias("all_seen"), F.sum("bad").alias("all_bad"))
-        branch = branch.join(above, ["host", "template"])
-        name = (F.col("n") >= NAME_PAGES) & (F.col("n") >= NAME_SHARE * F.col("all_n"))
+        branch = _record(pages.where(segment.isNotNull()), *key, segment.alias("segment"))
+        above = branch.groupBy(*key).agg(F.sum("n").alias("all_n"), F.sum("seen").alias("all_seen"), F.sum("bad").alias("all_bad"))
+        above = staged(above.where((F.col("all_n") >= NAME_PAGES) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_seen"))), "branches")
+        left = F.size("segments") - depth
+        rest = F.concat("template", F.when(left < 1, "").when(left == 1, "/*").otherwise("/**"))
+        if above.isEmpty():
+            return reduce(DataFrame.unionByName, [*done, pages.select("host", "segments", rest.alias("template"), "risk")])
+        done.append(pages.join(above, key, "left_anti").select("host", "segments", rest.alias("template"), "risk"))
         pooled = (F.col("all_bad") + 1) / (F.col("all_seen") + 2)
         apart = F.abs(F.col("bad") - F.col("seen") * pooled) >= DIFFERENT * F.sqrt(F.col("seen") * pooled * (1 - pooled))
-        names = staged(branch.where(name & apart & (F.col("seen") > 0)).select("host", "template", "segment", F.lit(True).alias("named")), "names")
-        joined = here.join(names, ["host", "template", "segment"], "left")
+        names = branch.join(above, key).where((F.col("n") >= NAME_PAGES) & apart & (F.col("seen") > 0))
+        names = staged(names.select(*key, "segment", F.lit(True).alias("named")), "names")
+        joined = pages.join(above.select(*key), key, "left_semi").withColumn("segment", segment).join(names, [*key, "segment"], "left")
         tail = F.when(F.col("segment").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), F.col("segment"))).otherwise("/*")
         joined = staged(joined.withColumn("template", F.concat("template", tail)).select(*pages.columns), "level")
-        risks = _record(joined, "host", "template")
-        before = joined.groupBy("host", "template").agg(F.max("risk").alias("risk"))
-        risks = staged(risks.join(before, ["host", "template"]).select("host", "template", _smoothed(F.col("risk")).alias("risk")), "risks")
-        pages = joined.drop("risk").join(risks, ["host", "template"])
-    deep = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return pages.select("host", "segments", F.concat("template", deep).alias("template"), "risk")
+        risks = _record(joined, *key).join(joined.groupBy(*key).agg(F.max("risk").alias("risk")), key)
+        pages = joined.drop("risk").join(staged(risks.select(*key, _smoothed(F.col("risk")).alias("risk")), "risks"), key)
+        depth += 1
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], reject_from: float = 0.5, id_column: str = "page_id", url: str = "url") -> DataFrame:
