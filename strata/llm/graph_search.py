@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product over robustly pruned graphs.
 
-Distinct vectors are dealt over shards of a few thousand. Each shard builds a directed graph after
+Distinct vectors are dealt over shards, which grow with the table, so that a query has fewer of them to visit. Each shard builds a directed graph after
 DiskANN's Vamana: greedy searches for every vector propose neighbours, and relaxed pruning drops a candidate that a closer
 neighbour already covers, which keeps short and long edges. Queries then walk each shard's graph with a
 beam, and their best finds are merged. All searches of a block advance together in numpy.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.staging import staged
 
+#: Rows of a shard in a table of that size; eight times the rows double it.
 SHARD_ROWS = 4_096
 DEGREE = 32
 BEAM = 64
@@ -96,30 +97,31 @@ def prune(vectors: np.ndarray, own: np.ndarray, candidates: np.ndarray, relax: f
 
 
 def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: float = RELAX, block: int = 256) -> np.ndarray:
-    """Out-neighbours of each vector, -1 for none. Two rounds: without relaxing, then with it."""
+    """Out-neighbours of each vector, -1 for none."""
     size, random = len(vectors), np.random.default_rng(0)
     edges = random.integers(0, size, (size, degree))
     edges[edges == np.arange(size)[:, None]] = -1
-    for pull in (1.0, relax):
-        for own in np.array_split(random.permutation(size), -(-size // block)):
-            met, _ = beam_search(vectors, edges, entry_points(vectors), vectors[own], beam, closeness)
-            edges[own] = prune(vectors, own, np.concatenate((met, edges[own]), axis=1), pull, degree)
-            # neighbours point back, and those with too many edges are pruned again
-            source, target = np.repeat(own, degree), edges[own].ravel()
-            source, target = source[target >= 0], target[target >= 0]
-            order = np.argsort(target, kind="stable")
-            source, target = source[order], target[order]
-            hit, start, count = np.unique(target, return_index=True, return_counts=True)
-            back = np.full((len(hit), count.max(initial=0)), -1)
-            back[np.repeat(np.arange(len(hit)), count), np.arange(len(target)) - np.repeat(start, count)] = source
-            for low in range(0, len(hit), block):
-                part = slice(low, low + block)
-                edges[hit[part]] = prune(vectors, hit[part], np.concatenate((edges[hit[part]], back[part]), axis=1), pull, degree)
+    for own in np.array_split(random.permutation(size), -(-size // block)):
+        met, _ = beam_search(vectors, edges, entry_points(vectors), vectors[own], beam, closeness)
+        edges[own] = prune(vectors, own, np.concatenate((met, edges[own]), axis=1), relax, degree)
+        # neighbours point back, and those with too many edges are pruned again
+        source, target = np.repeat(own, degree), edges[own].ravel()
+        source, target = source[target >= 0], target[target >= 0]
+        order = np.argsort(target, kind="stable")
+        source, target = source[order], target[order]
+        hit, start, count = np.unique(target, return_index=True, return_counts=True)
+        back = np.full((len(hit), count.max(initial=0)), -1)
+        back[np.repeat(np.arange(len(hit)), count), np.arange(len(target)) - np.repeat(start, count)] = source
+        for low in range(0, len(hit), block):
+            part = slice(low, low + block)
+            edges[hit[part]] = prune(vectors, hit[part], np.concatenate((edges[hit[part]], back[part]), axis=1), relax, degree)
     return edges
 
 
 def entry_points(vectors: np.ndarray, count: int = 16) -> np.ndarray:
-    """The vector nearest the middle, and some spread over the shard."""
+    """The vector nearest the middle, and some spread over the shard; all of a shard that fits into a beam."""
+    if len(vectors) <= BEAM:
+        return np.arange(len(vectors))
     middle = int(np.argmax(vectors @ vectors.mean(axis=0)))
     return np.unique(np.append(np.linspace(0, len(vectors) - 1, count).astype(np.int64), middle))
 
@@ -132,13 +134,14 @@ def _unit(stored: pd.Series, longest: float) -> np.ndarray:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEAM, shard_rows: int = SHARD_ROWS, id_column: str = "vec_id", vector: str = "embedding",
+    vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEAM, shard_rows: int | None = None, id_column: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``, itself excluded by id.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision; ties go to the smaller id. If there are fewer candidates, all are
     returned. Rows whose vector is null, empty, zero, or holds nulls or non-finite numbers take no part, as query or candidate. Only vectors of
-    equal length are compared. Equal vectors are searched once, and of each the ``k + 1`` smallest ids are kept, which are all that an answer can need.
+    equal length are compared. Equal vectors are searched once, and of each the ``k + 1`` smallest ids are kept, which are all that an answer can need. Rows that repeat
+    an id and its vector are candidates each but ask once.
     """
     parts = F.transform(F.col(vector), lambda x: x.cast("double"))
     fine = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(parts, lambda x: x != 0)
@@ -152,45 +155,52 @@ def nearest_neighbours(
     copies = staged(told_apart(vectors).withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1), "copies")
     distinct = copies.where("copy = 1").withColumn("size", F.size("v"))
     count, longest = distinct.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
+    shard_rows = shard_rows or SHARD_ROWS * max(1, count / SHARD_ROWS) ** (1 / 3)
     shards, longest = max(1, round(count / shard_rows)), (longest or 1.0) * (1 + 1e-9)
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
-        stored = [np.asarray(v, np.float64).tobytes() for v in group["v"]]
-        edges = build_graph(_unit(pd.Series(stored), longest))
-        return pd.DataFrame({"size": group["size"].iloc[:1], "shard": group["shard"].iloc[:1], "same": [group["same"].to_numpy(np.int64).tobytes()], "check": [group["check"].to_numpy(np.int64).tobytes()], "vectors": [b"".join(stored)], "edges": [edges.astype(np.int32).tobytes()]})
-
+        rows = []
+        for size, alike in group.groupby("size"):
+            stored = [np.asarray(v, np.float64).tobytes() for v in alike["v"]]
+            edges = build_graph(_unit(pd.Series(stored), longest))
+            rows.append((size, alike["shard"].iloc[0], *(alike[c].to_numpy(np.int64).tobytes() for c in key), b"".join(stored), edges.astype(np.int32).tobytes()))
+        return pd.DataFrame(rows, columns=["size", "shard", *key, "vectors", "edges"])
+
+    # each shard is a partition of its own, here and when it is searched
     distinct = distinct.withColumn("shard", F.pmod("same", F.lit(shards)).cast("int"))
-    graphs = distinct.select("size", "shard", "v", *key).groupBy("size", "shard").applyInPandas(index, "size int, shard int, same binary, check binary, vectors binary, edges binary")
+    distinct = distinct.select("size", "shard", "v", *key).repartitionById(shards, F.col("shard"))
+    graphs = distinct.groupBy("shard").applyInPandas(index, "size int, shard int, same binary, check binary, vectors binary, edges binary")
     graphs = staged(graphs, "graphs")
 
     asked = staged(told_apart(queries), "queries")
     each = asked.groupBy(*key).agg(F.first("v").alias("v")).withColumn("size", F.size("v"))
     each = each.withColumn("block", F.pmod("check", F.lit(max(1, asked.count() // QUERY_BLOCK))).cast("int"))
-    blocks = each.groupBy("size", "block").agg(F.collect_list(F.struct(*key, "v")).alias("asked"))
+    blocks = each.groupBy(F.col("size").alias("asked_size"), "block").agg(F.collect_list(F.struct(*key, "v")).alias("asked"))
     blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
     def search(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in tables:
             for graph in table.itertuples(index=False):
-                size = graph.size
-                stored = np.frombuffer(graph.vectors, np.float64).reshape(-1, size)
+                if graph.size != graph.asked_size:
+                    continue
+                stored = np.frombuffer(graph.vectors, np.float64).reshape(-1, graph.size)
                 unit = _unit(pd.Series([x.tobytes() for x in stored]), longest)
                 wanted = np.stack([np.asarray(q["v"], np.float64) for q in graph.asked])
                 lengths = np.linalg.norm(wanted, axis=1, keepdims=True)
                 turned = np.concatenate((wanted / lengths, np.zeros((len(wanted), 1))), axis=1)
                 found, _ = beam_search(unit, np.frombuffer(graph.edges, np.int32).reshape(len(stored), -1), entry_points(unit), turned, beam)
                 scores = np.where(found < 0, -np.inf, np.einsum("qnd,qd->qn", stored[found], wanted))
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                rows = np.repeat(np.arange(len(wanted)), best.shape[1])
-                places, scores = np.take_along_axis(found, best, 1).ravel(), np.take_along_axis(scores, best, 1).ravel()
-                real = places >= 0
+                # all that score as well as the last one needed stay, as ids settle ties once the shards are merged
+                least = np.partition(scores, -k - 1, axis=1)[:, -k - 1, None] if scores.shape[1] > k + 1 else -np.inf
+                rows, at = np.nonzero((found >= 0) & (scores >= least))
+                places, scores = found[rows, at], scores[rows, at]
                 same, check = np.frombuffer(graph.same, np.int64), np.frombuffer(graph.check, np.int64)
                 yield pd.DataFrame({
-                    "q_same": np.array([q["same"] for q in graph.asked])[rows[real]], "q_check": np.array([q["check"] for q in graph.asked])[rows[real]],
-                    "same": same[places[real]], "check": check[places[real]], "score": scores[real],
+                    "q_same": np.array([q["same"] for q in graph.asked])[rows], "q_check": np.array([q["check"] for q in graph.asked])[rows],
+                    "same": same[places], "check": check[places], "score": scores,
                 })
 
-    hits = blocks.join(graphs, ["size", "shard"]).mapInPandas(search, "q_same long, q_check int, same long, check int, score double")
+    hits = blocks.repartitionById(shards, F.col("shard")).join(graphs.repartitionById(shards, F.col("shard")), "shard").mapInPandas(search, "q_same long, q_check int, same long, check int, score double")
     best = Window.partitionBy("q_same", "q_check").orderBy(F.desc("score"), "id")
     hits = hits.join(copies.select(*key, "id"), key).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     hits = staged(hits.select(F.col("q_same").alias("same"), F.col("q_check").alias("check"), F.col("id").alias("vec_id"), "score"), "hits")
