@@ -70,6 +70,6 @@ def find_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", t
 
 def drop_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept. Ids may repeat or be null."""
-    rows = numbered(docs)
-    gone = staged(find_copies(rows, last, id_column, text, "_row").where(~F.col("kept")).select("_row"), "dropped")
-    return rows.join(gone, "_row", "left_anti").drop("_row")
+    rows, row = numbered(docs)
+    gone = staged(find_copies(rows, last, id_column, text, row).where(~F.col("kept")).select(row), "dropped")
+    return rows.join(gone, row, "left_anti").drop(row)

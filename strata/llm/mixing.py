@@ -83,8 +83,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     Only the one document of a source where its budget ends is rounded. Empty texts, which weigh nothing, stay
     once. Ids may repeat or be null.
     """
-    rows = numbered(docs)
+    rows, row = numbered(docs)
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    taken = mix_sources(rows, weights, most_repeats, seed, row="_row").select("_row", times.alias("_times"))
-    out = rows.join(staged(taken.where("_times > 0"), "times"), "_row")
-    return out.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    taken = mix_sources(rows, weights, most_repeats, seed, row=row).select(row, times.alias(f"{row}times"))
+    out = rows.join(staged(taken.where(F.col(f"{row}times") > 0), "times"), row)
+    return out.withColumn(f"{row}times", F.explode(F.sequence(F.lit(1), f"{row}times"))).select(*docs.columns)

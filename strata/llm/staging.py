@@ -8,7 +8,7 @@ execution can split when one key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import scratch_path
@@ -21,9 +21,20 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a number ``_row`` that tells its rows apart, whatever their ids.
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a number that tells its rows apart, whatever their ids, and the name of that column, which is new to ``df``.
 
-    The numbers are written with the rows, so decisions about a row can be joined back however often the table is read.
+    The numbers stay the same however often the result is read, so decisions about a row can be joined back. Rows
+    of a table in files get the place of their file in the sorted list of files and their own place in it. Anything else is written once with its numbers.
     """
-    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    name = "_row"
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        return staged(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    place = df.metadataColumn("_metadata")
+    files = df.select(place["file_path"].alias("file")).distinct()
+    files = staged(files.withColumn("number", F.row_number().over(Window.orderBy("file"))), "files")
+    rows = df.select(*(F.col(f"`{c}`") for c in df.columns), place["file_path"].alias(f"{name}file"), place["row_index"].alias(f"{name}index"))
+    number = F.shiftleft(F.col("number").cast("long"), 40) + F.col(f"{name}index")
+    return rows.join(files, rows[f"{name}file"] == files["file"]).select(*(rows[f"`{c}`"] for c in df.columns), number.alias(name)), name

@@ -6,6 +6,9 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
+from strata.llm.staging import numbered
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -51,3 +54,25 @@ def test_mix_meets_targets_without_ids(spark, scratch):
 def test_all_texts_without_ids_are_encoded(spark, scratch):
     docs = table(spark, [(None, "one", "s"), (None, "one two", "s"), (None, None, "s"), (1, "one", "s")])
     assert sorted(r.n_tokens > 1 for r in corpus_pipeline.tokenize(spark, docs, scratch).collect()) == [False, True, True, True]
+
+
+def test_whole_run_keeps_clashing_columns(spark, scratch, monkeypatch):
+    draw = random.Random(5)
+    texts = [prose(draw, 80) for _ in range(40)]
+    rows = [(None if i % 4 == 0 else i, t, "en", "ab"[i % 2], f"mark {i}") for i, t in enumerate(texts)]
+    rows += [(None, texts[0], "en", "a", "copy"), (500, texts[1].upper(), "en", "b", "copy"), (501, texts[2] + " x", "en", "a", "copy"), (502, None, None, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _row string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(1, 40)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [s for s in corpus_pipeline.STAGES if s[0] != "source mix"])
+    out = corpus_pipeline.run(spark, scratch)
+    assert out.columns == ["doc_id", "lang", "source", "_row", "token_ids", "n_tokens"]
+    marks = [r["_row"] for r in out.collect()]
+    assert len(marks) == 40 and len(set(marks) - {"copy"}) >= 38
+
+
+def test_rows_are_numbered_alike_on_every_read(spark, scratch):
+    spark.range(1000).withColumn("_row", F.lit("x")).repartition(7).write.parquet(f"{scratch}/t")
+    rows, name = numbered(spark.read.parquet(f"{scratch}/t"))
+    found = {r.id: r[name] for r in rows.collect()}
+    assert name == "_row_" and len(set(found.values())) == 1000
+    assert {r.id: r[name] for r in rows.where("id % 3 = 0").select(name, "id").collect()} == {i: n for i, n in found.items() if i % 3 == 0}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -25,6 +26,10 @@ def test_codec_gives_the_librarys_ids(spark):
     for row in out:
         ids = library.encode(row.text or "", add_eos=True)
         assert row.token_ids == ids and row.decoded == library.decode(ids)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in piece_codec.round_trip_digests(table.withColumn("kept", table.text), piece_model()).collect():
+        ids = library.encode(row.kept or "", add_eos=True)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids)))
 
 
 def test_held_out_accuracy(spark):
@@ -65,6 +70,32 @@ def test_branches_with_blocked_labels_are_rejected(spark):
     assert {found[i].verdict for i in (21, 41, 61)} == {"block"}
 
 
+def test_deep_and_small_sections_are_found(spark):
+    deep = [f"http://s.com/a/b/{i % 7}/c/d/{'bad' if i % 2 else 'good'}/{i}" for i in range(80)]
+    wide = [f"http://w.com/{i % 100}/{i}" for i in range(2_000)]
+    rules = [(u.removeprefix("http://"), "block" if "bad" in u else "allow") for u in deep[:40]]
+    rules += [(u.removeprefix("http://"), "block" if u.split("/")[3] == "7" else "allow") for u in wide[:1_000] if u.split("/")[3] in ("7", "8", "9")]
+    pages = spark.createDataFrame(list(enumerate(deep + wide)), "page_id long, url string")
+    found = {r.page_id: r for r in url_templates.judge_urls(pages, rules).collect()}
+    assert all(found[i].verdict == ("block" if i % 2 else "allow") for i in range(80))
+    assert all(found[80 + i].verdict == ("block" if i % 100 == 7 else "allow") for i in range(2_000))
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    table = spark.createDataFrame([(i, [float(i == j) for j in range(60)]) for i in range(60)], "vec_id long, embedding array<double>")
+    for shard_rows in (None, 9):
+        found = graph_search.nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_rows=shard_rows).collect()
+        for query in (0, 20, 40):
+            assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [i for i in range(22) if i != query][:20]
+
+
+def test_no_rows_to_judge_search_or_encode(spark):
+    assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), SITE_RULES).collect() == []
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert graph_search.nearest_neighbours(none, none).collect() == []
+    assert piece_codec.round_trip_digests(spark.createDataFrame([], "doc_id long, text string"), piece_model()).collect() == []
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(900, 16)) * draw.uniform(0.5, 2, (900, 1))
