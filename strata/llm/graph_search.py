@@ -21,6 +21,8 @@ from strata.llm.staging import staged
 SHARD_ROWS = 4_096
 DEGREE = 32
 BEAM = 64
+#: Beam of a query: wider than that of building, which costs far more.
+QUERY_BEAM = 128
 RELAX = 1.2
 QUERY_BLOCK = 512
 #: Unexpanded candidates that a search follows in one step.
@@ -134,7 +136,7 @@ def _unit(stored: pd.Series, longest: float) -> np.ndarray:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEAM, shard_rows: int | None = None, id_column: str = "vec_id", vector: str = "embedding",
+    vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = QUERY_BEAM, shard_rows: int | None = None, id_column: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``, itself excluded by id.
 
