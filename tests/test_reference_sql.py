@@ -20,6 +20,8 @@ MODULES = (
     "strata.plans.baskets",
     "strata.plans.customer_value",
     "strata.plans.trends",
+    "strata.plans.persons",
+    "strata.plans.repair",
 )
 
 
