@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.staging import numbered, staged
+from strata.session import passing_steps
 
 FAN_IN = 8
 
@@ -71,5 +72,6 @@ def find_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", t
 def drop_copies(docs: DataFrame, last: bool = True, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept. Ids may repeat or be null."""
     rows, row = numbered(docs)
-    gone = staged(find_copies(rows, last, id_column, text, row).where(~F.col("kept")).select(row), "dropped")
+    with passing_steps(docs.sparkSession):
+        gone = staged(find_copies(rows, last, id_column, text, row).where(~F.col("kept")).select(row), "dropped", lasting=True)
     return rows.join(gone, row, "left_anti").drop(row)

@@ -31,10 +31,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
 from strata.llm.shingles import shingle_sets
 from strata.llm.staging import staged
 from strata.llm.words import mix, slices
+from strata.operators.components import connected_components
+from strata.session import passing_steps
 
 #: Reading one entry of an inverted list and checking what it leads to costs as much as so many subsets.
 LIST_COST = 8
@@ -274,8 +275,13 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (4,
     no group of its own but gets the group of documents with an equal set, else null. Other columns of
     ``docs`` are not looked at.
     """
-    num, den = threshold
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    with passing_steps(docs.sparkSession):
+        return staged(_grouped(docs, n, threshold), "similar", lasting=True)
+
+
+def _grouped(docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
+    num, den = threshold
     described = staged(signatures(docs, n, threshold, "doc_id", "text"), "signatures")
     distinct = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in ("lists", "subsets", "subset_sizes")))
     distinct = distinct.where("node is not null")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import numbered, staged
+from strata.session import passing_steps
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -85,6 +86,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
     """
     rows, row = numbered(docs)
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    taken = mix_sources(rows, weights, most_repeats, seed, row=row).select(row, times.alias(f"{row}times"))
-    out = rows.join(staged(taken.where(F.col(f"{row}times") > 0), "times"), row)
+    with passing_steps(docs.sparkSession):
+        taken = mix_sources(rows, weights, most_repeats, seed, row=row).select(row, times.alias(f"{row}times"))
+        taken = staged(taken.where(F.col(f"{row}times") > 0), "times", lasting=True)
+    out = rows.join(taken, row)
     return out.withColumn(f"{row}times", F.explode(F.sequence(F.lit(1), f"{row}times"))).select(*docs.columns)

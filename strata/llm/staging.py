@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import scratch_path
+from strata.session import materialize
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to shared scratch storage and return a frame that reads it back."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize(df, label, lasting)
 
 
 def numbered(df: DataFrame) -> tuple[DataFrame, str]:
