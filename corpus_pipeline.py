@@ -17,13 +17,16 @@ from strata.llm.piece_codec import encode_pieces
 from strata.llm.quality import score_quality
 from strata.llm.queries import piece_model
 from strata.llm.staging import numbered, staged
+from strata.session import passing_steps
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are junk by their text and the record of where they come from."""
     rows, row = numbered(docs)
-    scores = score_quality(rows, spark.read.parquet(f"{folder}/labels.parquet"), row=row)
-    return rows.join(staged(scores.where(~F.col("keep")).select(row), "junk"), row, "left_anti").drop(row)
+    with passing_steps(spark):
+        scores = score_quality(rows, spark.read.parquet(f"{folder}/labels.parquet"), row=row)
+        junk = staged(scores.where(~F.col("keep")).select(row), "junk", lasting=True)
+    return rows.join(junk, row, "left_anti").drop(row)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +40,14 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Documents without an id give way to others of their group; where none has an id, one stays.
     """
     rows, row = numbered(docs)
-    groups = similar_groups(rows, id_column=row).select(F.col("doc_id").alias(row), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
-    ranked = staged(groups.join(rows.select(row, "doc_id"), row).select("component_id", order.alias("order")), "groups")
-    first = ranked.groupBy("component_id").agg(F.min("order").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    gone = ranked.join(first, "component_id").where("order != first").select(F.col("order.row").alias(row))
-    return rows.join(staged(gone, "dropped"), row, "left_anti").drop(row)
+    with passing_steps(spark):
+        groups = similar_groups(rows, id_column=row).select(F.col("doc_id").alias(row), "component_id")
+        order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+        ranked = staged(groups.join(rows.select(row, "doc_id"), row).select("component_id", order.alias("order")), "groups")
+        first = ranked.groupBy("component_id").agg(F.min("order").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+        gone = ranked.join(first, "component_id").where("order != first").select(F.col("order.row").alias(row))
+        gone = staged(gone, "dropped", lasting=True)
+    return rows.join(gone, row, "left_anti").drop(row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
