@@ -107,8 +107,8 @@ def test_table_takes_over_changes(spark, scratch, partition_by):
     table(rows).write.partitionBy(*partition_by).parquet(path)
     names = lambda: set(os.listdir(f"{path}/day=a" if partition_by else path))
     first = names()
-    changed = [("a", 1), ("b", 2), ("c", 4), (None, None)]
-    for wanted, expected in ((rows, (0, 0)), ([*rows, ("b", 2), ("d", 1)], (0, 2)), (changed, (4, 1)), (changed[:-1], (1, 0)), ([], (3, 0))):
+    changed = [("a", 1), ("b", 2), ("c", 4), ("d", 1), (None, None)]
+    for wanted, expected in ((rows, (0, 0)), ([*rows, ("b", 2), ("d", 1)], (0, 2)), (changed, (3, 1)), (changed[:-1], (1, 0)), ([], (4, 0))):
         assert changes.carry_over(table(wanted), path, partition_by=partition_by) == expected
         if partition_by and wanted[:1] == rows[:1] and wanted != changed[:-1]:
             assert names() == first
