@@ -44,6 +44,10 @@ BUCKETS = 128
 COMPARED_AT_ONCE = 256
 #: Inverted lists longer than this are cut into blocks of about so many documents, and each pair of blocks is scanned by itself.
 SCANNED_AT_ONCE = 8_192
+#: So many ids, 16 MB, are sent to every task instead of moving the texts they are joined with.
+IDS_SENT = 2_000_000
+#: Pairs that a task holds back, to pass on each of them once however many lists it shows up in.
+PAIRS_HELD = 1 << 20
 
 
 def spare(size: int, threshold: tuple[int, int]) -> int:
@@ -104,37 +108,61 @@ class Parts:
         return np.concatenate(found)
 
 
-def signatures(docs: DataFrame, n: int, threshold: tuple[int, int], id_column: str, text: str) -> DataFrame:
-    """Per document: set size, digest of the set, histogram, list entries and subsets with their sizes."""
-    border, parts = subset_border(threshold), Parts(threshold)
+def signatures(docs: DataFrame, n: int) -> DataFrame:
+    """Per document (doc_id, text): set size, digest of the set and histogram."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sizes, digests, spreads = [], [], []
+                for members in shingle_sets(part.column("text"), n):
+                    sizes.append(len(members))
+                    digests.append(blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None)
+                    spread = np.minimum(np.bincount((members >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
+                    spreads.append(spread.tobytes() if len(members) else None)
+                columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(spreads, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "spread"])
+
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, spread binary")
+
+
+def small_sets(docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
+    """One row per subset that a small set can share with a partner: node, size, subset and subset_size."""
+    border = subset_border(threshold)
+
+    def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for doc_id, members in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"), n)):
+                for node, members in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"), n)):
                     size = len(members)
-                    if not size:
-                        rows.append((doc_id, 0, None, None, [], [], []))
-                        continue
-                    subsets, sizes = [], []
-                    if size <= border:
+                    if 0 < size <= border:
                         codes = mix(members).tolist()
                         whole = sum(codes)
                         for left_out in range(spare(size, threshold) + 1):
                             for gone in combinations(range(size), left_out):
-                                subsets.append((whole - sum(codes[i] for i in gone)) % (1 << 64) - (1 << 63))
-                                sizes.append(size - left_out)
+                                rows.append((node, size, (whole - sum(codes[i] for i in gone)) % (1 << 64) - (1 << 63), size - left_out))
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], pa.int64()) for i in range(4)], ["node", "size", "subset", "subset_size"])
+
+    return docs.mapInArrow(subsets, "node long, size long, subset long, subset_size long")
+
+
+def list_entries(docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
+    """One row per inverted list that a large set enters: part and node."""
+    border, parts = subset_border(threshold), Parts(threshold)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for node, members in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"), n)):
                     # a partner of more than ``border`` members is found through the lists only
-                    lists = parts.keys(members).view(np.int64) if (border + 1) * threshold[0] <= size * threshold[1] else []
-                    spread = np.minimum(np.bincount((members >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
-                    rows.append((doc_id, size, blake2b(members.tobytes(), digest_size=16).digest(), spread.tobytes(), lists, subsets, sizes))
-                columns = list(zip(*rows))
-                kinds = [part.schema.field("doc_id").type, pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_shingles", "set_id", "spread", "lists", "subsets", "subset_sizes"])
+                    if len(members) and (border + 1) * threshold[0] <= len(members) * threshold[1]:
+                        keys.append(parts.keys(members))
+                        nodes.append(np.full(len(keys[-1]), node, np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["part", "node"])
 
-    schema = "doc_id long, n_shingles long, set_id binary, spread binary, lists array<long>, subsets array<long>, subset_sizes array<int>"
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(describe, schema)
+    return docs.mapInArrow(entries, "part long, node long")
 
 
 def _spreads(column: pa.Array) -> np.ndarray:
@@ -171,6 +199,12 @@ def in_blocks(lists: DataFrame) -> DataFrame:
     return rows.withColumn("in_left", F.col("own") == F.col("left")).drop("own", "other", "blocks")
 
 
+def _once(pairs: np.ndarray) -> np.ndarray:
+    """The different columns of an array with two rows."""
+    pairs = pairs[:, np.lexsort(pairs)]
+    return pairs[:, np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[: pairs.shape[1]]]
+
+
 def _scanned(threshold: tuple[int, int]):
     """Scan inverted lists for pairs of different groups that can link.
 
@@ -179,7 +213,7 @@ def _scanned(threshold: tuple[int, int]):
     """
     num, den = threshold
 
-    def scan(rows: pa.Table) -> pa.RecordBatch:
+    def scan(rows: pa.Table) -> np.ndarray:
         nodes, sizes, groups = (rows.column(c).to_numpy() for c in ("node", "size", "component"))
         spreads, in_left = _spreads(rows.column("spread")), rows.column("in_left").to_numpy()
         across = rows.column("left")[0] != rows.column("right")[0]
@@ -193,10 +227,20 @@ def _scanned(threshold: tuple[int, int]):
                 apart = np.abs(spreads[part] - spreads[at]).sum(axis=1, dtype=np.int64)
                 part = part[_can_link(sizes[part] + sizes[at], apart, threshold)]
                 found.append(np.stack((np.minimum(nodes[part], nodes[at]), np.maximum(nodes[part], nodes[at]))))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, new = np.zeros((2, 0), np.int64), []
+        for pairs in lists(batches):
+            new.append(pairs)
+            if sum(x.shape[1] for x in new) >= PAIRS_HELD:
+                kept, new = _once(np.concatenate([kept, *new], axis=1)), []
+                if kept.shape[1] >= PAIRS_HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in kept], ["a", "b"])
+                    kept = kept[:, :0]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _once(np.concatenate([kept, *new], axis=1))], ["a", "b"])
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held: list[pa.RecordBatch] = []  # of the pair of blocks that the last batch ended in
         last = None
         for batch in batches:
@@ -212,7 +256,7 @@ def _scanned(threshold: tuple[int, int]):
         if held:
             yield scan(pa.Table.from_batches(held))
 
-    return lists
+    return scanned
 
 
 def _compared(n: int, threshold: tuple[int, int]):
@@ -241,8 +285,18 @@ def _compared(n: int, threshold: tuple[int, int]):
     return keep
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """A written table of ids, sent to all tasks if it is short, so that a join with it doesn't move texts."""
+    return F.broadcast(ids) if ids.count() <= IDS_SENT else ids
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the threshold."""
+    with passing_steps(docs.sparkSession):
+        return staged(_reaching(pairs, docs, n, threshold), "linked", lasting=True)
+
+
+def _reaching(pairs: DataFrame, docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
     pairs = staged(pairs.distinct(), "possible")
     if pairs.isEmpty():
         return pairs
@@ -254,7 +308,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, threshold: tuple[int, int
                 sets = pa.array([x.tobytes() for x in shingle_sets(part.column("text"), n)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["doc_id", "members"])
 
-    sets = staged(docs.join(wanted, "doc_id", "left_semi").mapInArrow(members, "doc_id long, members binary"), "sets")
+    sets = staged(docs.join(_sent(wanted), "doc_id", "left_semi").mapInArrow(members, "doc_id long, members binary"), "sets")
     # the copies held against one document are dealt over blocks, each with that document's set
     blocks = F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("blocks")
     many = staged(pairs.groupBy("a").agg(blocks).where("blocks > 1"), "many")
@@ -280,41 +334,54 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (4,
         return staged(_grouped(docs, n, threshold), "similar", lasting=True)
 
 
+def open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows (part, node) of lists whose documents are in different groups, with their ``component``.
+
+    Near copies meet in hundreds of lists with the same documents, of which one is enough.
+    """
+    grouped = staged(lists.select("part", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
+    code = lambda salt: F.sum(F.xxhash64("node", F.lit(salt)).cast("decimal(38,0)"))
+    spans = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"), code(0).alias("x"), code(1).alias("y"))
+    kept = spans.where("low != high").groupBy("rows", "x", "y").agg(F.min("part").alias("part"))
+    return staged(grouped.join(kept.select("part"), "part"), "open")
+
+
 def _grouped(docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFrame:
     num, den = threshold
-    described = staged(signatures(docs, n, threshold, "doc_id", "text"), "signatures")
-    distinct = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in ("lists", "subsets", "subset_sizes")))
-    distinct = distinct.where("node is not null")
+    described = staged(signatures(docs, n), "signatures")
+    about = described.where("n_shingles > 0")
+    nodes = staged(about.groupBy("set_id").agg(F.min("doc_id").alias("node")), "nodes")
+    about = about.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "spread")
+    # of documents with equal sets only the first is compared with others
+    copies = staged(about.select(F.col("node").alias("doc_id")).distinct().join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "copies")
+    distinct = docs.where("doc_id is not null").join(_sent(copies), "doc_id", "left_anti")
 
     # small sets: the smallest owner of a common subset links with every other that links at all
-    subsets = distinct.select("node", "size", F.explode(F.arrays_zip("subsets", "subset_sizes")).alias("s")).select("node", "size", "s.*")
-    owners = Window.partitionBy("subsets", "subset_sizes").orderBy("size", "node")
-    subsets = subsets.select(F.first("node").over(owners).alias("a"), F.first("size").over(owners).alias("least"), F.col("node").alias("b"), "size", F.col("subset_sizes").alias("both"))
+    owners = Window.partitionBy("subset", "subset_size").orderBy("size", "node")
+    subsets = small_sets(distinct, n, threshold)
+    subsets = subsets.select(F.first("node").over(owners).alias("a"), F.first("size").over(owners).alias("least"), F.col("node").alias("b"), "size", F.col("subset_size").alias("both"))
     small = subsets.where((F.col("a") != F.col("b")) & (F.col("both") * den >= num * (F.col("size") + F.col("least") - F.col("both")))).select("a", "b")
+    links = staged(small, "linked")
 
     # large sets: documents that meet in an inverted list
     met = Window.partitionBy("part")
-    lists = distinct.select("node", F.explode("lists").alias("part"))
+    lists = list_entries(distinct, n, threshold)
     lists = staged(lists.select("part", "node", F.min("node").over(met).alias("first"), F.max("node").over(met).alias("last")).where("first != last").drop("last"), "lists")
     pairs = lists.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    about = described.where("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "spread")
     for side in ("a", "b"):
         pairs = pairs.join(about.select(*(F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in about.columns)), side)
-    pairs = pairs.mapInArrow(_possible(threshold), "a long, b long")
-    links = staged(small.unionByName(_linked(pairs, docs, n, threshold)), "linked")
+    links = links.unionByName(_linked(pairs.mapInArrow(_possible(threshold), "a long, b long"), docs, n, threshold))
     groups = staged(connected_components(links), "groups")
 
     # lists whose documents are still in different groups
-    grouped = staged(lists.select("part", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
-    spans = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / SCANNED_AT_ONCE).alias("blocks"))
-    apart = grouped.join(spans.where("low != high").select("part", "blocks"), "part").join(about, "node")
-    apart = in_blocks(apart.select("part", "node", "size", "component", "spread", "blocks"))
+    lists = open_lists(lists, groups)
+    blocks = lists.groupBy("part").agg(F.ceil(F.count("*") / SCANNED_AT_ONCE).alias("blocks"))
+    apart = in_blocks(lists.join(blocks, "part").join(about, "node").select("part", "node", "size", "component", "spread", "blocks"))
     pair = ["part", "left", "right"]
     apart = apart.repartition(*pair).sortWithinPartitions(*pair, "size").mapInArrow(_scanned(threshold), "a long, b long")
-    more = staged(_linked(apart, docs, n, threshold), "linked")
+    more = _linked(apart, docs, n, threshold)
     if not more.isEmpty():
         groups = staged(connected_components(links.unionByName(more)), "groups")
 
-    nodes = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     of_set = staged(nodes.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component")), "components")
     return described.join(of_set, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

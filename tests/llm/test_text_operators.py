@@ -99,6 +99,14 @@ def test_no_task_scans_a_whole_long_list(spark):
     assert len(met) == len(set(met)) == 60 * 59 // 2
 
 
+def test_lists_with_the_same_documents_are_scanned_once(spark):
+    both = spark.range(40).selectExpr("id part", "explode(array(1L, 2L)) node")
+    lists = both.unionByName(spark.createDataFrame([(50, 1), (50, 3), (51, 4), (51, 5)], both.schema))
+    groups = spark.createDataFrame([(4, 4), (5, 4)], "node long, component long")
+    left = sorted(tuple(r) for r in jaccard_join.open_lists(lists, groups).collect())
+    assert left == [(0, 1, 1), (0, 2, 2), (50, 1, 1), (50, 3, 3)]
+
+
 def test_repeats_go_from_all_but_the_first_document(docs):
     table, texts = docs
     words = {i: WORD.findall(t or "") for i, t in sorted(texts.items())}
