@@ -10,8 +10,8 @@ The match works on unit totals first and on rows last:
 
 1. sold and returned units are summed per product, territory and day;
 2. per product and territory, each return day takes units from the latest sale days that still
-   have some. That list has one entry per calendar day, so its size is bounded by the time span,
-   not by how many lines a hot product has;
+   have some. Sale days that no return can reach, as later sales cover all units still to come back, are left out first,
+   so the work grows with the returns, not with the sales. It is done once and written, as several later steps read it;
 3. each day's units are laid out in a row, once by sales line and once by the return day that took them, and cut
    wherever either changes; the same again per return day, by return row.
 
@@ -27,6 +27,7 @@ from strata.operators.combine import combine_on
 from strata.operators.pairing import TOTAL_TYPE, money_total, priced_lines, product_sums
 from strata.plans.reference_sql import with_tables
 from strata.plans.tables import RetailTables
+from strata.session import materialize
 
 MATCH_KEYS = ("ProductKey", "TerritoryKey")
 LINE_FIELDS = ("OrderNumber", "OrderLineItem", "CustomerKey", "OrderDate")
@@ -58,6 +59,18 @@ def _taken_back(days):
     return shares
 
 
+def _within_reach(days: DataFrame, keys: list[str]) -> DataFrame:
+    """The return days, and the sale days that returns may take units from.
+
+    Units are taken from the latest sales first. So a day is out of reach if the units sold after it, up to the next return, are
+    no fewer than all units returned from then on.
+    """
+    onwards = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumns({"later": F.sum("sold").over(onwards) - F.col("sold"), "to_return": F.sum("returned").over(onwards)})
+    days = days.withColumn("after_return", F.max(F.when(F.col("returned") > 0, F.col("later"))).over(onwards))
+    return days.where("returned > 0 or later - after_return < to_return").drop("later", "to_return", "after_return")
+
+
 def _laid_out(rows: DataFrame, by: list[str], units: str, *order) -> DataFrame:
     """``rows`` with ``start``, the units of the rows before it within ``by``."""
     before = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,11 +106,12 @@ def match_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     usable = F.expr("coalesce(ProductKey is not null and TerritoryKey is not null and ReturnDate is not null and ReturnQuantity > 0, false)")
 
     nothing = F.lit(0).cast("long")
-    sold = lines.groupBy(*keys, F.col("OrderDate").alias("day")).agg(F.sum("OrderQuantity").alias("sold"), nothing.alias("returned"))
-    returned = returns.where(usable).groupBy(*keys, F.col("ReturnDate").alias("day")).agg(nothing.alias("sold"), F.sum("ReturnQuantity").alias("returned"))
+    sold = lines.select(*keys, F.col("OrderDate").alias("day"), F.col("OrderQuantity").cast("long").alias("sold"), nothing.alias("returned"))
+    returned = returns.where(usable).select(*keys, F.col("ReturnDate").alias("day"), nothing.alias("sold"), F.col("ReturnQuantity").cast("long").alias("returned"))
     days = sold.unionByName(returned).groupBy(*keys, "day").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
-    days = days.groupBy(*keys).agg(F.collect_list(F.struct("day", "sold", "returned")).alias("days"), F.sum("returned").alias("returned"))
-    shares = days.where("returned > 0").select(*keys, F.explode(F.udf(_taken_back, SHARES)("days")).alias("share")).select(*keys, "share.*")
+    days = _within_reach(days, keys).groupBy(*keys).agg(F.collect_list(F.struct("day", "sold", "returned")).alias("days"))
+    shares = days.select(*keys, F.explode(F.udf(_taken_back, SHARES)("days")).alias("share")).select(*keys, "share.*")
+    shares = materialize(shares, "returned-units")
 
     # Units of each sale day: which line sold them, and which return day took them back.
     taken = shares.where("sale_day is not null").withColumnRenamed("sale_start", "start")

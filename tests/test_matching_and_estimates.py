@@ -37,6 +37,14 @@ def _brute_force(sales, returns):
     return sorted(out, key=repr)
 
 
+def test_sale_days_that_no_return_can_reach_are_left_out(spark):
+    days = [(1, 3, 0), (2, 2, 0), (3, 1, 0), (4, 0, 2), (5, 4, 0), (6, 1, 1), (7, 9, 0)]
+    df = spark.createDataFrame([(1, 1, *d) for d in days], "ProductKey int, TerritoryKey int, day int, sold long, returned long")
+    kept = matching._within_reach(df, ["ProductKey", "TerritoryKey"])
+    # three units come back from day 4 on: day 1 lies below the three sold on days 2 and 3, day 5 below the one of day 6
+    assert sorted(r.day for r in kept.collect()) == [2, 3, 4, 6]
+
+
 def test_matching_equals_brute_force(spark, scratch):
     rng = random.Random(7)
     day = dt.date(2021, 1, 1)
