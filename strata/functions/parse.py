@@ -41,7 +41,9 @@ def parse_integer(col: Column | str, type_name: str = "int") -> Column:
     c = _as_column(col)
     # the range check is left to try_cast
     whole = F.regexp_replace(c, INTEGER_PARTS, "$10$2")
-    return F.when(c.rlike(INTEGER_TEXT), whole.try_cast(type_name))
+    # most numbers are plain digits, which read back as they were and need no patterns
+    plain = c.try_cast(type_name)
+    return F.when(plain.cast("string") == c, plain).when(c.rlike(INTEGER_TEXT), whole.try_cast(type_name))
 
 
 def parse_money(col: Column | str) -> Column:
