@@ -195,3 +195,18 @@ def test_landed_table_is_cut_into_files(spark, scratch):
     back = read_landing_csv(spark, f"{scratch}/t.csv")
     assert len(glob.glob(f"{scratch}/t.csv/part-*")) == 4
     assert sorted(int(r.id) for r in back.collect()) == list(range(1000)) and back.where("text != 'two\nlines'").isEmpty()
+
+
+def test_snapshot_takes_little_space(spark, scratch):
+    database = f"src_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/catalog'")
+    spark.range(0, 20_000, 1, 2).select("id", F.lit("two\nlines").alias("text")).write.saveAsTable(f"{database}.notes")
+    size = {}
+    for compression in ("none", "gzip"):
+        options = {} if compression == "gzip" else {"compression": compression}
+        jobs.snapshot_database(spark, database, f"{scratch}/{compression}", schema_label="dbo", **options)
+        landed = f"{scratch}/{compression}/dbo_notes.csv"
+        size[compression] = sum(os.path.getsize(p) for p in glob.glob(f"{landed}/part-*"))
+        rows = read_landing_csv(spark, landed)
+        assert rows.count() == 20_000 and rows.where("text != 'two\nlines'").isEmpty()
+    assert size["gzip"] * 4 < size["none"]
