@@ -130,3 +130,14 @@ def test_lake_takes_over_source_changes(spark, scratch):
     wanted = RetailTables(spark, f"{scratch}/new").sales()
     for layer in ("silver", "gold"):
         assert changes.changed_rows(spark.read.parquet(f"{lake}/{layer}/Sales_Data"), wanted).isEmpty()
+
+
+def test_table_written_anew_needs_no_count(spark, scratch):
+    path = f"{scratch}/table"
+    table = lambda rows: spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    rows = [("x", None), ("x", None), ("y", "z"), (None, None)]
+    table(rows).write.parquet(path)
+    # the first change only moves a value to the other column; the last only adds a row
+    for wanted, expected in (([(None, "x"), *rows[1:]], {None, (1, 1)}), (rows[:2], {None}), (rows[:2], {(0, 0)}), ([*rows[:2], ("y", "z")], {(0, 1)})):
+        assert changes.carry_over(table(wanted), path, counted=False) in expected
+        assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, table(wanted).collect()))
