@@ -9,7 +9,8 @@ large sets are joined in different ways, and a cost comparison draws the border
 * **Large sets** would have too many subsets. Each is cut into parts by ranges of its members' hashes, one part more
   than linked sets can differ in members, and enters an inverted list under each part. Linked sets must have an equal
   part, so they meet in a list. Scanning the lists gives candidate pairs,
-  which a bound on shingle histograms thins out before the full sets are compared.
+  which a bound on how far the sets differ thins out before the full sets are compared: a short bitmap per set tells
+  whether an odd or even number of its members falls into each bucket, and each bit that differs takes a member that only one set has.
 
 Equal sets are collapsed first. The members of a common passage spread over all parts, among those of the rest of
 the text, so documents that only share a passage don't meet. In each list the
@@ -39,7 +40,8 @@ from strata.session import passing_steps
 
 #: Reading one entry of an inverted list and checking what it leads to costs as much as so many subsets.
 LIST_COST = 8
-BUCKETS = 128
+#: Bits of the bitmap that tells sets apart; more of them leave fewer pairs to compare in full but make list entries longer.
+BUCKETS = 2_048
 #: About so many sets are held against one document in a task; more of them are dealt over several tasks.
 COMPARED_AT_ONCE = 256
 #: Inverted lists longer than this are cut into blocks of about so many documents, and each pair of blocks is scanned by itself.
@@ -109,7 +111,7 @@ class Parts:
 
 
 def signatures(docs: DataFrame, n: int) -> DataFrame:
-    """Per document (doc_id, text): set size, digest of the set and histogram."""
+    """Per document (doc_id, text): set size, digest of the set and bitmap of odd buckets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,8 +120,8 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
                 for members in shingle_sets(part.column("text"), n):
                     sizes.append(len(members))
                     digests.append(blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None)
-                    spread = np.minimum(np.bincount((members >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8)
-                    spreads.append(spread.tobytes() if len(members) else None)
+                    odd = np.bincount((members >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS) & 1
+                    spreads.append(np.packbits(odd.astype(np.uint8)).tobytes() if len(members) else None)
                 columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(spreads, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "spread"])
 
@@ -166,21 +168,26 @@ def list_entries(docs: DataFrame, n: int, threshold: tuple[int, int]) -> DataFra
 
 
 def _spreads(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BUCKETS // 64)
+
+
+def _apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many buckets one of two sets has an odd number of members and the other an even one."""
+    return np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
 
 
 def _can_link(total: np.ndarray, apart: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
-    """Sets differ by at least as much as their histograms, so they share at most (total - apart) / 2."""
+    """Sets differ in at least as many members as their bitmaps do in bits, so they share at most (total - apart) / 2."""
     return (total - apart) * threshold[1] >= threshold[0] * (total + apart)
 
 
 def _possible(threshold: tuple[int, int]):
-    """Keep the pairs whose histograms allow them to link."""
+    """Keep the pairs whose bitmaps allow them to link."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                apart = np.abs(_spreads(batch.column("a_spread")) - _spreads(batch.column("b_spread"))).sum(axis=1, dtype=np.int64)
+                apart = _apart(_spreads(batch.column("a_spread")), _spreads(batch.column("b_spread")))
                 total = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
                 yield batch.select(["a", "b"]).filter(pa.array(_can_link(total, apart, threshold)))
 
@@ -224,7 +231,7 @@ def _scanned(threshold: tuple[int, int]):
             others = at + 1 + np.flatnonzero(apart & (in_left[at + 1 : end] != in_left[at]) if across else apart)
             for low in range(0, len(others), 1 << 16):
                 part = others[low : low + (1 << 16)]
-                apart = np.abs(spreads[part] - spreads[at]).sum(axis=1, dtype=np.int64)
+                apart = _apart(spreads[part], spreads[at])
                 part = part[_can_link(sizes[part] + sizes[at], apart, threshold)]
                 found.append(np.stack((np.minimum(nodes[part], nodes[at]), np.maximum(nodes[part], nodes[at]))))
         return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)

@@ -89,6 +89,20 @@ def test_similar_groups_match_all_pairs(docs, n, threshold, monkeypatch):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_few_pairs_below_the_threshold_are_compared_in_full(spark):
+    draw, rows = random.Random(8), []
+    for i in range(0, 80, 2):
+        words = [f"{draw.random()}" for _ in range(650)]
+        # of 500 single words each, 425 are in both: 74 %; in every fourth pair 450: 82 %
+        moved = 50 if i % 8 == 0 else 75
+        rows += [(i, " ".join(words[:500])), (i + 1, " ".join(words[moved : 500 + moved]))]
+    about = jaccard_join.signatures(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    side = lambda x: about.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size"), F.col("spread").alias(f"{x}_spread"))
+    pairs = side("a").join(side("b"), F.expr("a % 2 = 0 and b = a + 1"))
+    kept = {r.a for r in pairs.mapInArrow(jaccard_join._possible((4, 5)), "a long, b long").collect()}
+    assert kept >= set(range(0, 80, 8)) and len(kept) <= 12
+
+
 def test_no_task_scans_a_whole_long_list(spark):
     lists = spark.range(60).selectExpr("7L part", "id node", "6L blocks")
     tasks = defaultdict(list)
